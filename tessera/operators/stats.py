@@ -93,6 +93,11 @@ def sigma_filter(df: DataFrame, cols: Sequence[str], k: float = 3.0) -> DataFram
     return probe.where(F.coalesce(cond, F.lit(False))).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
+def clamp_unit(r: Column) -> Column:
+    """Clamp rounding noise so |r| <= 1; NULL stays NULL (greatest/least skip NULLs)."""
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
 def pearson_expr(x: Column, y: Column) -> tuple[Column, Column]:
     """(n, r) over rows where both are non-null; r NULL when n < 2 or constant."""
     n = F.regr_count(y, x)
@@ -100,16 +105,25 @@ def pearson_expr(x: Column, y: Column) -> tuple[Column, Column]:
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
     den = F.sqrt(sxx * syy)
-    r = F.when((n >= 2) & (den > 0), sxy / den)
-    # clamp rounding noise so |r| <= 1
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    return n, r
+    both = x.isNotNull() & y.isNotNull()
+    # exact constancy test: rounding can leave sxx or syy slightly above 0
+    varies = (F.max(F.when(both, x)) > F.min(F.when(both, x))) & \
+        (F.max(F.when(both, y)) > F.min(F.when(both, y)))
+    r = F.when((n >= 2) & varies & (den > 0), sxy / den)
+    return n, clamp_unit(r)
+
+
+# Above this many columns the pair count makes one wide aggregate too large;
+# masked Gram sums per partition take over.
+NATIVE_PAIR_LIMIT = 16
 
 
 def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per unordered pair (col_a before col_b in `cols`): n and r,
-    computed by one aggregate pass over the table."""
+    """One row per unordered pair (col_a before col_b in `cols`): n and r over
+    rows where both are present; r is NULL when n < 2 or either is constant."""
     cols = list(cols)
+    if len(cols) > NATIVE_PAIR_LIMIT:
+        return gram_correlations(df, cols)
     nums = df.select(*[as_number(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
     aggs, meta = [], []
     for i in range(len(cols)):
@@ -230,7 +244,11 @@ def chi2_survival(statistic: float | None, dof: int | None) -> float | None:
     return _gammq(dof / 2.0, statistic / 2.0)
 
 
-chi2_survival_udf = F.udf(chi2_survival, DoubleType())
+def _chi2_survival_row(statistic, dof):
+    return chi2_survival(statistic, dof)
+
+
+chi2_survival_udf = F.udf(_chi2_survival_row, DoubleType())
 
 
 def chi_square(table: DataFrame, count_cols: Sequence[str]) -> DataFrame:
@@ -264,3 +282,73 @@ def chi_square(table: DataFrame, count_cols: Sequence[str]) -> DataFrame:
     return res.select(stat.alias("statistic"), F.coalesce(F.col("dof"), F.lit(0)).cast("int").alias("dof"),
                       chi2_survival_udf(stat, F.col("dof")).alias("p_value"),
                       F.coalesce(F.col("cells"), F.lit(0)).cast("int").alias("cells"))
+
+
+def gram_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pairwise-complete Pearson r for many columns via masked Gram sums.
+
+    Each partition accumulates, for every column pair, the count and the
+    sums of x, y, x^2, y^2 and xy over rows where both are present (NumPy
+    matrix products on Arrow batches), plus pairwise minima and maxima to
+    recognise constant columns exactly. Values are shifted by the column
+    means first, so the final formula does not lose precision. Spark then
+    sums the d*d partial cells per pair; no rows leave the executors.
+    """
+    import numpy as np
+    import pandas as pd
+
+    cols = list(cols)
+    d = len(cols)
+    nums = df.select(*[as_number(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
+    means = nums.agg(*[F.avg(f"v{i}").alias(f"v{i}") for i in range(d)]).first()
+    shift = np.array([means[f"v{i}"] if means[f"v{i}"] is not None else 0.0 for i in range(d)])
+    iu, ju = np.triu_indices(d, k=1)
+
+    def partial(batches):
+        acc = None
+        for pdf in batches:
+            X = pdf.to_numpy(dtype="float64") - shift
+            M = ~np.isnan(X)
+            X0 = np.where(M, X, 0.0)
+            Mf = M.astype("float64")
+            X2 = X0 * X0
+            lo = np.full((d, d), np.inf)
+            hi = np.full((d, d), -np.inf)
+            for j in range(d):
+                rows = M[:, j]
+                if rows.any():
+                    sub = np.where(M[rows], X[rows], np.nan)
+                    with np.errstate(all="ignore"):
+                        lo[:, j] = np.fmin(lo[:, j], np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0))
+                        hi[:, j] = np.fmax(hi[:, j], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0))
+            part = [Mf.T @ Mf, X0.T @ Mf, X2.T @ Mf, X0.T @ X0, lo, hi]
+            acc = part if acc is None else [a + b for a, b in zip(acc[:4], part[:4])] + \
+                [np.fmin(acc[4], lo), np.fmax(acc[5], hi)]
+        if acc is None:
+            return
+        n, sx, sxx, sxy, lo, hi = acc
+        yield pd.DataFrame({
+            "i": iu, "j": ju, "n": n[iu, ju], "sx": sx[iu, ju], "sy": sx[ju, iu],
+            "sxx": sxx[iu, ju], "syy": sxx[ju, iu], "sxy": sxy[iu, ju],
+            "xlo": lo[iu, ju], "xhi": hi[iu, ju], "ylo": lo[ju, iu], "yhi": hi[ju, iu]})
+
+    schema = ("i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double, "
+              "xlo double, xhi double, ylo double, yhi double")
+    cells = nums.mapInPandas(partial, schema)
+    tot = cells.groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+        F.min("xlo").alias("xlo"), F.max("xhi").alias("xhi"),
+        F.min("ylo").alias("ylo"), F.max("yhi").alias("yhi"))
+    n = F.col("n")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    varies = (F.col("xhi") > F.col("xlo")) & (F.col("yhi") > F.col("ylo"))
+    r = F.when((n >= 2) & varies & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    r = clamp_unit(r)
+    names = F.array(*[F.lit(c) for c in cols])
+    pairs = df.sparkSession.createDataFrame(
+        [(int(a), int(b)) for a, b in zip(iu, ju)], "i int, j int")
+    out = pairs.join(tot, ["i", "j"], "left")
+    return out.select(F.get(names, F.col("i")).alias("col_a"), F.get(names, F.col("j")).alias("col_b"),
+                      F.coalesce(n, F.lit(0.0)).cast("long").alias("n"), r.alias("r"))

@@ -65,3 +65,12 @@ RATING_COLUMNS = list(_RATINGS)
 
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(DDL[name])
+
+
+def columns_of(name: str) -> list[tuple[str, str]]:
+    """(column, Spark simple type name) pairs of a declared table, without a session."""
+    out = []
+    for part in DDL[name].split(", "):
+        col, typ = part.rsplit(" ", 1)
+        out.append((col.strip("`"), typ.lower()))
+    return out
