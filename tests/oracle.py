@@ -19,8 +19,17 @@ def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    import datetime as dt
     if v is None:
         return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        return v.date().isoformat() if v.time() == dt.time(0) else v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
     if isinstance(v, float) and math.isnan(v):
         return None
     try:
