@@ -156,3 +156,26 @@ def nulls_last_order(cols: Sequence[tuple[str | Column, bool]]) -> list[Column]:
         c = col_of(c)
         out.append(c.desc_nulls_last() if desc else c.asc_nulls_last())
     return out
+
+
+def cumulative_sums(df: DataFrame, order: str, cols: Sequence[str], descending: bool = True,
+                    partitions: int | None = None) -> DataFrame:
+    """Running totals of `cols` along `order` (one row per distinct order value).
+
+    Range-partition on the order, take running sums inside each partition and
+    add the totals of all earlier partitions (one row per partition: a
+    bounded broadcast). No single-partition window over the data.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = F.col(order).desc() if descending else F.col(order).asc()
+    ranged = df.repartitionByRange(n, key).withColumn("__pid", F.spark_partition_id())
+    totals = ranged.groupBy("__pid").agg(*[F.sum(c).alias(f"__t_{c}") for c in cols])
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")
+                                       for c in cols])
+    inside = Window.partitionBy("__pid").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(offsets), "__pid")
+    for c in cols:
+        out = out.withColumn(f"cum_{c}", F.sum(c).over(inside) + F.col(f"__o_{c}"))
+    return out.drop("__pid", *[f"__o_{c}" for c in cols])

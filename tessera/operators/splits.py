@@ -47,3 +47,15 @@ def hash_bucket(parts: Sequence, seed: int = 42):
     """Integer of the first 8 hex digits of md5('<seed>:' || p1 || ':' || p2 ...)."""
     text = F.concat_ws(":", F.lit(str(seed)), *[F.coalesce(p.cast("string"), F.lit("")) for p in parts])
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+
+
+def stratified_folds(df: DataFrame, key: str, label: str, k: int, seed: int = 42) -> DataFrame:
+    """Add `fold` in 0..k-1: rank by md5 hash within each label, modulo k, so
+    every fold holds each class in (nearly) equal share."""
+    hashed = df.withColumn("__h", md5_key_hash(key, seed)) \
+        .withColumn("__g", F.coalesce(F.col(label).cast("string"), F.lit("\u0000null")))
+    ranked = assign_ids(hashed, ["__g", "__h", key], "__rank")
+    first = ranked.groupBy("__g").agg(F.min("__rank").alias("__first"))
+    return ranked.join(first, "__g").withColumn(
+        "fold", F.pmod(F.col("__rank") - F.col("__first"), F.lit(k)).cast("int")) \
+        .drop("__h", "__g", "__rank", "__first")
