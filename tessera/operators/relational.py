@@ -179,3 +179,13 @@ def cumulative_sums(df: DataFrame, order: str, cols: Sequence[str], descending:
     for c in cols:
         out = out.withColumn(f"cum_{c}", F.sum(c).over(inside) + F.col(f"__o_{c}"))
     return out.drop("__pid", *[f"__o_{c}" for c in cols])
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
+    """1-based rank inside each group by `order` (a total order), without a
+    per-group window: contiguous ids over (group, order) minus the group's first id."""
+    keyed = df.select("*", *[o.alias(f"__r{i}") for i, o in enumerate(order)])
+    ranked = assign_ids(keyed, [*group, *[f"__r{i}" for i in range(len(order))]], "__id")
+    first = ranked.groupBy(*group).agg(F.min("__id").alias("__first"))
+    return ranked.join(first, list(group)).withColumn(out, (F.col("__id") - F.col("__first") + 1).cast("int")) \
+        .drop("__id", "__first", *[f"__r{i}" for i in range(len(order))])
