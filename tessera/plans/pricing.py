@@ -256,7 +256,7 @@ def _r2(model: PipelineModel, df: DataFrame) -> dict:
 
 
 def car_price_model_comparison(spark: SparkSession, data_dir: str, folds: int = 10,
-                               parallelism: int = 4, output: str | None = None) -> DataFrame:
+                               parallelism: int = 8, output: str | None = None) -> DataFrame:
     """Six regressors: holdout fit, 10-fold CV, saved models and a runs table."""
     root = output or output_path(spark, "car_price_models")
     df = load_listings(spark, data_dir)
@@ -266,28 +266,36 @@ def car_price_model_comparison(spark: SparkSession, data_dir: str, folds: int =
     fold = F.pmod(md5_key_hash("listing_id", SEED), F.lit(folds))
     all_rows = df.withColumn("__fold", fold).cache()
 
-    def evaluate(name):
+    def holdout(name):
         model = fit_price_model(train, name)
         model.write().overwrite().save(os.path.join(root, "models", name))
-        tr, te = _r2(model, train), _r2(model, test)
-        scores = []
-        for k in range(folds):
-            fit_rows = all_rows.where(F.col("__fold") != k).drop("__fold")
-            held = all_rows.where(F.col("__fold") == k).drop("__fold")
-            scores.append(_r2(fit_price_model(fit_rows, name), held)["r2"])
+        return _r2(model, train), _r2(model, test)
+
+    def fold_score(name, k):
+        fit_rows = all_rows.where(F.col("__fold") != k).drop("__fold")
+        held = all_rows.where(F.col("__fold") == k).drop("__fold")
+        return _r2(fit_price_model(fit_rows, name), held)["r2"]
+
+    # every fit is independent: run them all concurrently
+    tasks = [("holdout", n, None) for n in MODELS] + [("fold", n, k) for n in MODELS for k in range(folds)]
+    results = run_parallel([lambda t=t: holdout(t[1]) if t[0] == "holdout" else fold_score(t[1], t[2])
+                            for t in tasks], parallelism)
+    by_task = dict(zip([(t[0], t[1], t[2]) for t in tasks], results))
+    rows = []
+    for name in MODELS:
+        tr, te = by_task[("holdout", name, None)]
+        scores = [by_task[("fold", name, k)] for k in range(folds)]
         mean = sum(scores) / len(scores)
-        std = (sum((s - mean) ** 2 for s in scores) / len(scores)) ** 0.5
-        return (name, tr["r2"], te["r2"], round(tr["r2"] - te["r2"], 3), te["rmse"], te["mae"],
-                mean, std)
-
-    rows = run_parallel([lambda n=n: evaluate(n) for n in MODELS], parallelism)
+        std = (sum((x - mean) ** 2 for x in scores) / len(scores)) ** 0.5
+        rows.append((name, tr["r2"], te["r2"], round(tr["r2"] - te["r2"], 3), te["rmse"], te["mae"], mean, std))
     board = spark.createDataFrame(rows, "model string, r2_train double, r2_test double, gap double, "
                                         "rmse_test double, mae_test double, cv_r2_mean double, "
                                         "cv_r2_std double")
     schema_json = json.dumps([f"{c}:{t}" for c, t in df.dtypes])
     runs = board.select(
         F.lit(time.strftime("%Y-%m-%dT%H:%M:%S")).alias("run_at"), "model",
-        F.to_json(F.struct(*[F.lit(str(MODELS[r[0]])).alias("params") for r in rows[:1]])).alias("params"),
+        F.create_map(*[F.lit(x) for m, (kind, alpha) in MODELS.items()
+                       for x in (m, f"kind={kind}, alpha={alpha}")])[F.col("model")].alias("params"),
         F.to_json(F.struct("r2_train", "r2_test", "rmse_test", "mae_test", "cv_r2_mean",
                            "cv_r2_std")).alias("metrics"),
         F.lit(schema_json).alias("input_schema"),
