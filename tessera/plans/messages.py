@@ -193,7 +193,7 @@ def message_lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
                       .alias("lemmatized"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# DuckDB SQL stating what the jobs return (tables as views under their names).
 MESSAGE_LABEL_SHARES_SQL = """
 SELECT v1 AS label, COUNT(*) AS messages, 100.0 * COUNT(*) / (SELECT COUNT(*) FROM messages) AS pct
 FROM messages GROUP BY v1

@@ -358,7 +358,7 @@ def price_request_scoring(spark: SparkSession, data_dir: str, model_path: str |
                          F.col("prediction").alias("predicted_price"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# DuckDB SQL stating what the jobs return (tables as views under their names).
 _HASH = "('0x' || substr(md5('42:' || CAST(listing_id AS VARCHAR)), 1, 8))::BIGINT"
 
 CAR_NUMERIC_PROFILE_SQL = " UNION ALL ".join(

@@ -223,7 +223,7 @@ def blocked_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_within_group(blocked.select("state"), [], ["state"], "rentals", "pct")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# DuckDB SQL (tables as views under their names) stating
 # what the jobs return, written naively: one pass per threshold.
 _DISTINCT_RENTALS = "WITH r AS (SELECT DISTINCT * FROM rentals)"
 

@@ -184,7 +184,7 @@ def shared_interest_trendline(spark: SparkSession, data_dir: str) -> DataFrame:
     return trendline(points, "shar", "rate")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# DuckDB SQL stating what the jobs return (tables as views under their names).
 
 _COLS = columns_of("speed_dates")
 _NUMERIC = [c for c, t in _COLS if t in ("int", "bigint", "double")]
