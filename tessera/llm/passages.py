@@ -32,12 +32,14 @@ LEAST_GROUPS = 512
 #: Buckets are so many times fewer than groups.
 GROUPS_PER_BUCKET = 2
 #: Anchors with more segments than this are dealt by the strings themselves.
-COMMON = 256
+COMMON = 2048
 
 PLACE = [("key", "<i8"), ("tag", "<i8"), ("start", "<i4")]
 SEGMENT = np.dtype([*PLACE, ("strings", "<i4"), ("anchor", "<u8")])
 STRING = np.dtype([*PLACE, ("high", "<u8"), ("low", "<u8")])
 RUN = np.dtype([*PLACE, ("bytes", "<i4")])
+DEALT = pa.schema([("bucket", pa.int64()), ("number", pa.int64()), ("segments", pa.binary()), ("data", pa.binary()),
+                   ("strings", pa.binary()), ("runs", pa.binary())])
 
 
 def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +67,7 @@ def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
         span *= 2
     if span < width:
         least = np.minimum(least[:-(width - span)], least[width - span:])
-    text = np.searchsorted(ends, np.arange(len(least)), "right")
+    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:len(least)]
     inside = np.arange(len(least)) + length <= ends[text]
     new = np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])]
     starts = np.flatnonzero(new & inside)
@@ -75,13 +77,13 @@ def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
 
 def previous_smaller(places: np.ndarray) -> np.ndarray:
     """For each element the nearest one before it that is smaller, -1 if there is none."""
-    found, stack = np.full(len(places), -1), []
-    for i, place in enumerate(places.tolist()):
-        while stack and stack[-1][0] >= place:
-            stack.pop()
-        if stack:
-            found[i] = stack[-1][1]
-        stack.append((place, i))
+    # What lies between an element and the candidate is never smaller, so the next
+    # candidate is that candidate's own.
+    found = np.arange(len(places)) - 1
+    open_ = np.flatnonzero(found >= 0)
+    while len(open_ := open_[places[found[open_]] >= places[open_]]):
+        found[open_] = found[found[open_]]
+        open_ = open_[found[open_] >= 0]
     return found
 
 
@@ -157,62 +159,79 @@ def joined(column: pa.ChunkedArray, kind) -> np.ndarray:
 def segments_of_group(length: int, buckets: int):
     """The segments of a group that may repeat, dealt by anchor, and the strings of common anchors, dealt by digest.
 
-    What repeats within the group is settled here: the first occurrence travels, and later ones are runs to remove.
+    Common segments that repeat within the group are settled here: the first
+    occurrence travels, and later ones are runs to remove.
     """
 
     def run(group: pa.Table, anchors: pa.Table) -> pa.Table:
-        schema = pa.schema([("bucket", pa.int64()), ("number", pa.int64()), ("segments", pa.binary()), ("data", pa.binary()),
-                            ("strings", pa.binary()), ("runs", pa.binary())])
         if not len(group) or not len(anchors):
-            return schema.empty_table()
+            return DEALT.empty_table()
         texts = Texts(group)
         starts, sizes, values = texts.segments(length)
         several, common = joined(anchors.column("several"), "<u8"), joined(anchors.column("common"), "<u8")
-        chosen = np.flatnonzero(np.isin(values, np.concatenate([several, common])))
-        dense = np.isin(values[chosen], common)
-        owner = np.searchsorted(texts.ends, starts[chosen], "right")
-        begins = np.r_[0, texts.ends][owner]
-        seen_pieces: dict[bytes, tuple] = {}
-        seen_strings: dict[bytes, tuple] = {}
-        held: dict[int, tuple[list, list, list]] = {}
-        runs: list[tuple] = []
-
-        def first(seen: dict[bytes, tuple], piece: bytes, place: tuple) -> bytes | None:
-            """The digest of a piece that hasn't come before; a later copy becomes a run."""
-            digest = xxhash.xxh3_128_digest(piece)
-            earliest = seen.setdefault(digest, place)
-            if earliest is place:
-                return digest
-            if earliest[::2] < place[::2]:  # by key and start
-                runs.append((*place, len(piece)))
-            return None
-
-        for start, size, value, is_common, o, begin in zip(
-                starts[chosen].tolist(), sizes[chosen].tolist(), values[chosen].tolist(), dense.tolist(), owner.tolist(), begins.tolist(), strict=True):
-            piece, place = texts.data[start:start + size - 1 + length], (int(texts.keys[o]), int(texts.tags[o]), start - begin)
-            if first(seen_pieces, piece, place) is None:
-                continue
-            if not is_common:
-                bucket = held.setdefault(value % buckets, ([], [], []))
-                bucket[0].append((*place, size, value))
-                bucket[1].append(piece)
-                continue
-            for i in range(size):
-                at = (*place[:2], place[2] + i)
-                if digest := first(seen_strings, piece[i:i + length], at):
-                    high, low = int.from_bytes(digest[:8], "little"), int.from_bytes(digest[8:], "little")
-                    held.setdefault(high % buckets, ([], [], []))[2].append((*at, high, low))
+        owner = np.searchsorted(texts.ends, starts, "right")
+        places = np.zeros(len(starts), SEGMENT)
+        places["key"], places["tag"], places["strings"], places["anchor"] = texts.keys[owner], texts.tags[owner], sizes, values
+        places["start"] = starts - np.r_[0, texts.ends][owner]
+
         number = group.column("number")[0].as_py()
-        rows = [{"bucket": b, "number": number, "segments": np.array(s, SEGMENT).tobytes(), "data": b"".join(d),
-                 "strings": np.array(w, STRING).tobytes(), "runs": b""} for b, (s, d, w) in held.items()]
-        if runs:
-            rows.append({"bucket": number % buckets, "number": number, "segments": b"", "data": b"", "strings": b"",
-                         "runs": np.array(runs, RUN).tobytes()})
-        return pa.Table.from_pylist(rows, schema)
+        chosen = np.isin(values, several)
+        rows = [(b, number, places[chosen][at].tobytes(), data, b"", b"")
+                for b, at, data in dealt(values[chosen] % np.uint64(buckets), starts[chosen], sizes[chosen] + length - 1, texts.data)]
+        chosen = np.isin(values, common)
+        strings, runs = common_strings(texts.data, starts[chosen], places[chosen], length)
+        rows += [(b, number, b"", b"", strings[at].tobytes(), b"")
+                 for b, at in split_by(strings["high"] % np.uint64(buckets))]
+        if len(runs):
+            rows.append((number % buckets, number, b"", b"", b"", runs.tobytes()))
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), DEALT, strict=True)], schema=DEALT) \
+            if rows else DEALT.empty_table()
 
     return run
 
 
+def split_by(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that occurs, and where it does."""
+    if len(buckets):
+        order = np.argsort(buckets, kind="stable")
+        found, first = np.unique(buckets[order], return_index=True)
+        yield from zip(found.tolist(), np.split(order, first[1:]), strict=True)
+
+
+def dealt(buckets: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: bytes) -> Iterator[tuple[int, np.ndarray, bytes]]:
+    """Each bucket, which pieces are in it, and their bytes end to end."""
+    begins, stops = starts.tolist(), (starts + sizes).tolist()
+    for bucket, at in split_by(buckets):
+        yield bucket, at, b"".join([data[begins[i]:stops[i]] for i in at.tolist()])
+
+
+def common_strings(data: bytes, starts: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The strings of common segments, each once, with the runs that repeat an earlier one here."""
+    pieces: dict[bytes, tuple] = {}
+    strings: dict[bytes, tuple] = {}
+    runs: list[tuple] = []
+
+    def is_first(seen: dict[bytes, tuple], piece: bytes, place: tuple) -> bool:
+        earliest = seen.setdefault(xxhash.xxh3_128_digest(piece), place)
+        if earliest[::2] < place[::2]:  # by key and start
+            runs.append((*place, len(piece)))
+        return earliest is place
+
+    for begin, (key, tag, start, size, _) in zip(starts.tolist(), places.tolist(), strict=True):
+        piece = data[begin:begin + size - 1 + length]
+        if is_first(pieces, piece, (key, tag, start)):
+            for i in range(size):
+                is_first(strings, piece[i:i + length], (key, tag, start + i))
+    found = np.zeros(len(strings), STRING)
+    if strings:
+        digests = np.frombuffer(b"".join(strings), "<u8").reshape(-1, 2)
+        at = np.array(list(strings.values()), PLACE)
+        for name in ("key", "tag", "start"):
+            found[name] = at[name]
+        found["high"], found["low"] = digests[:, 0], digests[:, 1]
+    return found, np.array(runs, RUN)
+
+
 def runs_of_bucket(length: int):
     """Find the later copies among all segments and strings of a bucket; one row of runs for each group."""
 
@@ -279,9 +298,13 @@ def of_segments(places: np.ndarray, data: bytes, length: int) -> tuple[np.ndarra
         placed = np.lexsort([at["start"], at["key"]])
         new = np.r_[False, (at["key"][placed][1:] != at["key"][placed][:-1]) | (at["start"][placed][1:] != at["start"][placed][:-1])]
         rank[placed] = np.cumsum(new)  # a repeated row begins at the same place
-        later = longest_previous(strings, rank) >= length
-        which.append(owner[later])
-        runs.append(at[later])
+        later = np.flatnonzero(longest_previous(strings, rank) >= length)
+        # Neighbouring strings of a segment make one run.
+        first = np.flatnonzero(np.r_[True, (np.diff(later) != 1) | (np.diff(owner[later]) != 0)][:len(later)])
+        found = at[later[first]]
+        found["bytes"] += np.diff(np.r_[first, len(later)]).astype(np.int32) - 1
+        which.append(owner[later[first]])
+        runs.append(found)
     return np.concatenate(which), np.concatenate(runs)
 
 
@@ -304,7 +327,7 @@ def cut_group(group: pa.Table, found: pa.Table) -> pa.Table:
     runs = runs[np.lexsort([runs["start"], runs["tag"], runs["key"]])]
     where = {(k, t): i for i, (k, t) in reversed(list(enumerate(zip(runs["key"].tolist(), runs["tag"].tolist(), strict=True))))}
     rows = list(zip(runs["key"].tolist(), runs["tag"].tolist(), runs["start"].tolist(), runs["bytes"].tolist(), strict=True))
-    kept, spans = [], []
+    kept, spans, sizes = [], [], []
     for key, tag, text in zip(*(group.column(c).to_pylist() for c in ("order", "tag", "text")), strict=True):
         i, merged = where.get((key, tag), len(rows)), []
         while i < len(rows) and rows[i][:2] == (key, tag):
@@ -314,10 +337,11 @@ def cut_group(group: pa.Table, found: pa.Table) -> pa.Table:
             else:
                 merged.append([start, stop])
             i += 1
+        sizes.append(len(text))
         edges = [0, *(x for pair in merged for x in pair), len(text)]
         kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
         spans.append([{"start": a, "length": b - a} for a, b in merged])
-    return pa.table({"key": group.column("key"), "n_bytes": pa.array([len(t.as_py()) for t in group.column("text")], pa.int64()),
+    return pa.table({"key": group.column("key"), "n_bytes": pa.array(sizes, pa.int64()),
                      "kept": pa.array(kept, pa.binary()),
                      "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))})
 
