@@ -136,6 +136,8 @@ def links(bits: DataFrame, distance: int) -> DataFrame:
     vector = embedded(F.col("fingerprint"))
     grids = F.array(*[F.struct(F.lit(i).alias("grid"), vector.bitwiseAND(F.lit(m)).alias("cell"))
                       for i, m in enumerate(cell_masks(distance))])
+    # Small tables are read by one task; each row makes many here.
+    bits = bits.repartition(int(bits.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     placed = bits.select("fingerprint", F.explode(grids).alias("at")).select("at.grid", "at.cell", "fingerprint")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

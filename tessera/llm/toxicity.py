@@ -25,7 +25,7 @@ from tessera.llm.shared import ALNUM_WORDS, Logistic, fit_logistic, fold, labell
 
 #: Letters (bytes) of a word that the models look at.
 LETTERS = 8
-CELL_BITS = 22
+CELL_BITS = 21
 #: Cells are summed in so many blocks.
 BLOCKS = 64
 DISCOUNT = 0.75
