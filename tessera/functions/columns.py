@@ -18,11 +18,6 @@ def normalized(c: str | Column) -> Column:
     return F.lower(F.trim(col_of(c)))
 
 
-def nan_to_null(c: str | Column) -> Column:
-    c = col_of(c)
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)
-
-
 def ratio(num: Column, den: Column) -> Column:
     """num / den, NULL when den is 0 or NULL (never raises under ANSI mode)."""
     return F.try_divide(num.cast("double"), den.cast("double"))

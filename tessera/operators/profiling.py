@@ -30,11 +30,12 @@ def present(df: DataFrame, c: str):
     return col.isNotNull()
 
 
-def profile_missing(df: DataFrame) -> DataFrame:
+def profile_missing(df: DataFrame, nan_is_missing: bool = True) -> DataFrame:
     """Per column: position, type, present values, missing count and share."""
     cols = df.columns
     wide = df.agg(F.count(F.lit(1)).alias("__rows"),
-                  *[F.count_if(present(df, c)).alias(f"p{i}") for i, c in enumerate(cols)])
+                  *[F.count_if(present(df, c) if nan_is_missing else F.col(_q(c)).isNotNull()).alias(f"p{i}")
+                    for i, c in enumerate(cols)])
     types = dict(df.dtypes)
     rows = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(i + 1).alias("position"),
                               F.lit(types[c]).alias("type"), F.col(f"p{i}").alias("non_null"))
@@ -48,8 +49,8 @@ def profile_missing(df: DataFrame) -> DataFrame:
 
 
 def sparse_columns(df: DataFrame, max_missing: float = 0.5) -> DataFrame:
-    """Missing share per column and whether it is strictly below the limit."""
-    prof = profile_missing(df)
+    """Share of nulls per column and whether it is strictly below the limit."""
+    prof = profile_missing(df, nan_is_missing=False)
     share = F.try_divide(F.col("missing").cast("double"), F.col("rows").cast("double"))
     return prof.select("column", share.alias("missing_share"),
                        F.coalesce(share < max_missing, F.lit(False)).alias("kept"), "position")

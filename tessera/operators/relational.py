@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import col_of, pct
+from tessera.functions.columns import pct
+from tessera.session import ensure_checkpoint_dir
 
 # Number of salt values that spread NULL join keys over the cluster.
 NULL_KEY_SALT = 64
@@ -128,7 +129,10 @@ def assign_ids(df: DataFrame, order: Sequence[str], id_col: str = "id",
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__mono", F.monotonically_increasing_id()))
     local = F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    ranged = ranged.withColumn("__local", local)
+    # Rows and counts must come from the same cut into ranges, which a second
+    # planning of the sort could place elsewhere: so the ranges are stored once.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.withColumn("__local", local).checkpoint()
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
@@ -149,15 +153,6 @@ def hash_sample(df: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:
     return df.orderBy(h, F.col(key)).limit(n)
 
 
-def nulls_last_order(cols: Sequence[tuple[str | Column, bool]]) -> list[Column]:
-    """Sort specification from (column, descending) pairs with NULLs last."""
-    out = []
-    for c, desc in cols:
-        c = col_of(c)
-        out.append(c.desc_nulls_last() if desc else c.asc_nulls_last())
-    return out
-
-
 def cumulative_sums(df: DataFrame, order: str, cols: Sequence[str], descending: bool = True,
                     partitions: int | None = None) -> DataFrame:
     """Running totals of `cols` along `order` (one row per distinct order value).
@@ -169,7 +164,8 @@ def cumulative_sums(df: DataFrame, order: str, cols: Sequence[str], descending:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(order).desc() if descending else F.col(order).asc()
-    ranged = df.repartitionByRange(n, key).withColumn("__pid", F.spark_partition_id())
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, key).withColumn("__pid", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("__pid").agg(*[F.sum(c).alias(f"__t_{c}") for c in cols])
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")

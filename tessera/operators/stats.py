@@ -27,11 +27,6 @@ def as_number(df: DataFrame, c: str) -> Column:
     return col.cast("double")
 
 
-def _long_rows(items: list[Column], schema_cols: list[str]) -> Column:
-    """Build an array of structs to explode into one row per item."""
-    return F.explode(F.array(*items))
-
-
 def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per column: n, mean, sd (sample) over non-null values."""
     aggs = []

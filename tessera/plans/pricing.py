@@ -8,6 +8,8 @@ import json
 import os
 import time
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +25,7 @@ from tessera.operators.relational import attach_scalars, dedupe_exact, hash_samp
 from tessera.operators.splits import split_exact
 from tessera.operators.stats import pair_correlations
 from tessera.session import output_path
-from tessera.sources.readers import read_table
+from tessera.sources.readers import content_version, read_table
 from tessera.sources.writers import write_table
 
 NUMERIC = ["mileage", "engine_power"]
@@ -345,17 +347,22 @@ def price_request_validation(spark: SparkSession, data_dir: str, output: str | N
 def price_request_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score valid requests with the saved ridge pricing pipeline; categories
     the model never kept become 'other'."""
-    path = model_path or os.path.join(output_path(spark, "car_price_models"), "models", "ridge")
-    if not os.path.exists(path.replace("file:", "")):
+    version = content_version(spark, data_dir, "car_prices")
+    path = model_path or output_path(spark, f"price_request_model/{version}")
+    try:
+        model = PipelineModel.load(path)
+    except (AnalysisException, Py4JJavaError):  # none is saved for these listings yet
         listings = load_listings(spark, data_dir)
         train = split_exact(listings, "listing_id", 0.2, SEED).where("split = 'train'").drop("split")
         fit_price_model(train, "ridge").write().overwrite().save(path)
-    model = PipelineModel.load(path)
+        model = PipelineModel.load(path)
     requests = dedupe_exact(read_table(spark, data_dir, "price_requests"), "request_id")
     valid = conform_requests(requests).where("valid").drop("valid", "reasons")
     scored = model.transform(valid.withColumn(TARGET, F.lit(None).cast("bigint")))
-    return scored.select("request_id", F.col("model_key").alias("model_key_used"),
-                         F.col("prediction").alias("predicted_price"))
+    target = output_path(spark, f"price_requests_scored/{version}")
+    write_table(scored.select("request_id", F.col("model_key").alias("model_key_used"),
+                              F.col("prediction").alias("predicted_price")), target)
+    return spark.read.parquet(target)
 
 
 # DuckDB SQL stating what the jobs return (tables as views under their names).

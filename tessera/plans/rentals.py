@@ -8,7 +8,7 @@ copies) and works on whole columns with native expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import band, indicator, normalized, pct, ratio
@@ -186,6 +186,53 @@ def avoided_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.select("scope", "threshold", F.col("avoided").cast("long").alias("avoided"))
 
 
+def delay_grace_curve(spark: SparkSession, data_dir: str, rate: float = RATE_PER_MINUTE) -> DataFrame:
+    """Avoidable loss for every grace period and buffer threshold.
+
+    Lateness is priced beyond the grace period. late_loss counts late rentals
+    whose planned gap is under the threshold; overrun_loss only those among
+    them that came back after the gap had passed.
+
+    Rentals are first summed by gap and lateness steps, a table of fixed size;
+    running sums over it give all curves.
+    """
+    delay, gap = F.col(DELAY), F.col(GAP)
+    steps = 1001 // STEP
+    # A gap counts from the first threshold above it, a delay up to the last grace below it.
+    cells = load_rentals(spark, data_dir).where((delay > 0) & gap.isNotNull()).select(
+        F.greatest(F.floor(gap / STEP) + 1, F.lit(0)).alias("t"), F.least(F.floor(delay / STEP), F.lit(steps)).alias("g"),
+        delay.alias("late"), (delay > gap).alias("over")).where(F.col("t") < COUNT).groupBy("t", "g").agg(
+        F.sum("late").alias("late_sum"), F.count(F.lit(1)).alias("late_n"),
+        F.sum(F.when(F.col("over"), F.col("late"))).alias("over_sum"), F.count_if("over").alias("over_n"))
+    sums = ["late_sum", "late_n", "over_sum", "over_n"]
+    grid = spark.range(COUNT).withColumnRenamed("id", "t").select("t", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(steps).cast("long"))).alias("g"))
+    later = Window.partitionBy("t").orderBy(F.col("g").desc())
+    under = Window.partitionBy("g").orderBy("t")
+    table = grid.join(cells, ["t", "g"], "left")
+    for window in (later, under):
+        table = table.select("t", "g", *[F.coalesce(F.sum(c).over(window), F.lit(0)).alias(c) for c in sums])
+    grace = F.col("g") * STEP
+    loss = lambda name: (F.lit(rate) * (F.col(f"{name}_sum") - grace * F.col(f"{name}_n"))).cast("double").alias(
+        "late_loss" if name == "late" else "overrun_loss")
+    return table.select(grace.cast("int").alias("grace"), (F.col("t") * STEP).cast("int").alias("threshold"), loss("late"), loss("over"))
+
+
+def cancellation_after_late_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether chained rentals are cancelled more often when the car came back too
+    late for them: counts and percentages, over all and per check-in type."""
+    chained = with_previous_delay(load_rentals(spark, data_dir)).where(F.col(GAP).isNotNull())
+    cancelled = F.col("state") == "canceled"
+    blocked = F.coalesce(F.col(GAP) - F.col("prev_delay") < 0, F.lit(False))
+    counts = [F.count(F.lit(1)).alias("chained"), F.count_if(cancelled).alias("cancelled"),
+              F.count_if(blocked).alias("blocked"), F.count_if(cancelled & blocked).alias("blocked_cancelled")]
+    by_type = chained.groupBy(normalized("checkin_type").alias("scope")).agg(*counts)
+    both = chained.agg(*counts).select(F.lit("all").alias("scope"), "*").unionByName(by_type)
+    return both.select(
+        "*", pct(F.col("blocked_cancelled"), F.col("cancelled")).alias("blocked_pct_of_cancelled"),
+        pct(F.col("blocked_cancelled"), F.col("blocked")).alias("cancel_pct_blocked"),
+        pct(F.col("cancelled") - F.col("blocked_cancelled"), F.col("chained") - F.col("blocked")).alias("cancel_pct_unblocked"))
+
+
 def delay_threshold_report(spark: SparkSession, data_dir: str,
                            rate: float = RATE_PER_MINUTE) -> DataFrame:
     """Loss, avoidable cost and avoided delays per threshold from one pass over rentals."""
@@ -381,3 +428,26 @@ b AS (SELECT state FROM r JOIN p ON r.previous_ended_rental_id = p.pid
       WHERE time_delta_with_previous_rental_in_minutes - prev_delay < 0)
 SELECT state, COUNT(*) AS rentals, 100.0 * COUNT(*) / SUM(COUNT(*)) OVER () AS pct FROM b GROUP BY 1
 """
+
+DELAY_GRACE_CURVE_SQL = """
+WITH r AS (SELECT DISTINCT ON (rental_id) delay_at_checkout_in_minutes AS delay, time_delta_with_previous_rental_in_minutes AS gap FROM rentals),
+g AS (SELECT unnest(range(0, 1001, 5)) AS grace), t AS (SELECT unnest(range(0, 1000, 5)) AS threshold)
+SELECT grace::INT AS grace, threshold::INT AS threshold,
+       coalesce(sum(1.98 * greatest(delay - grace, 0)) FILTER (WHERE delay > 0), 0)::DOUBLE AS late_loss,
+       coalesce(sum(1.98 * greatest(delay - grace, 0)) FILTER (WHERE delay > gap), 0)::DOUBLE AS overrun_loss
+FROM g CROSS JOIN t LEFT JOIN r ON gap < threshold AND delay > 0 GROUP BY ALL
+"""
+
+CANCELLATION_AFTER_LATE_RETURN_SQL = """
+WITH r AS (SELECT DISTINCT ON (rental_id) * FROM rentals),
+c AS (SELECT lower(trim(a.checkin_type)) AS kind, a.state = 'canceled' AS gone,
+             coalesce(a.time_delta_with_previous_rental_in_minutes < b.delay_at_checkout_in_minutes, false) AS blocked
+      FROM r a LEFT JOIN r b ON a.previous_ended_rental_id = b.rental_id WHERE a.time_delta_with_previous_rental_in_minutes IS NOT NULL),
+s AS (SELECT 'all' AS scope, * FROM c UNION ALL SELECT kind, * FROM c)
+SELECT scope, count(*) AS chained, count(*) FILTER (WHERE gone) AS cancelled, count(*) FILTER (WHERE blocked) AS blocked,
+       count(*) FILTER (WHERE gone AND blocked) AS blocked_cancelled,
+       100.0 * count(*) FILTER (WHERE gone AND blocked) / nullif(count(*) FILTER (WHERE gone), 0) AS blocked_pct_of_cancelled,
+       100.0 * count(*) FILTER (WHERE gone AND blocked) / nullif(count(*) FILTER (WHERE blocked), 0) AS cancel_pct_blocked,
+       100.0 * count(*) FILTER (WHERE gone AND NOT blocked) / nullif(count(*) FILTER (WHERE NOT blocked), 0) AS cancel_pct_unblocked
+FROM s GROUP BY scope
+"""

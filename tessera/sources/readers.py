@@ -23,6 +23,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
+def content_version(spark: SparkSession, base_dir: str, *names: str) -> str:
+    """A name for what the tables hold now: equal rows give the same one, in any
+    order and folder. What is derived from tables can be kept under it."""
+    sums = []
+    for name in names:
+        df = read_table(spark, base_dir, name)
+        total, rows = df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.count(F.lit(1))).first()
+        sums.append(f"{int(total or 0) & (1 << 64) - 1:016x}{rows:x}")
+    return "-".join(sums)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              encoding: str = "UTF-8", infer: bool = False) -> DataFrame:
     """Headed CSV; quoted fields may hold commas; blank fields are missing."""
