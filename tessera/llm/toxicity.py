@@ -127,21 +127,23 @@ def evidence(text: str | None, ratios: np.ndarray) -> float:
     return float(np.maximum(total - MARGIN, 0).sum() / np.sqrt(len(words)))
 
 
-def score(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every document from 0 to 1 (higher: likelier toxic).
 
-    `labelled` has the columns key, text and label (0 or 1); rows without a
-    label are left out. Returns key and score. Null and empty texts score like
+    `labels` has the columns key and label (0 or 1) of documents to learn from;
+    rows without a label are left out. Returns key and score. Null and empty texts score like
     texts without evidence, repeated rows score alike, and other columns are ignored. Without
     labelled rows every score is 0.5.
     """
     spark = docs.sparkSession
-    known = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col("label").cast("int")).where("label in (0, 1)")
+    known = labels.select(F.col(key).alias("key"), F.col("label").cast("int")).where("label in (0, 1)").dropDuplicates(["key"])
     known = known.withColumn("part", (fold("key", 1 << 20) % 2).cast("int"))
-    table = count_prefixes(known)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    table = count_prefixes(texts.join(known, "key"))
     # The curve is fitted on texts that the counts under it haven't seen.
     halves = [log_ratios(table[1 - half], table[3 - half], table[4]) for half in (0, 1)]
-    sample = labelled_sample(known, "key", CURVE_ROWS)
+    # At most CURVE_ROWS short rows are broadcast, so the texts aren't shuffled again.
+    sample = texts.join(F.broadcast(labelled_sample(known, "key", CURVE_ROWS)), "key")
     shipped = spark.sparkContext.broadcast(halves)
 
     @F.pandas_udf("double")
@@ -168,7 +170,6 @@ def scored(docs: DataFrame, ratios: np.ndarray, curve: Logistic, key: str, text:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones of three folds in four."""
     docs = read(spark, folder, "documents", "doc_id", "text")
-    labels = read(spark, folder, "labels", "doc_id", F.col("toxic").alias("label")).dropna().dropDuplicates(["doc_id"])
-    labelled = docs.where(fold("doc_id", 4) != 2).join(labels.where(fold("doc_id", 4) != 2), "doc_id")
-    return score(docs, labelled).select(
+    labels = read(spark, folder, "labels", "doc_id", F.col("toxic").alias("label")).where(fold("doc_id", 4) != 2)
+    return score(docs, labels).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
