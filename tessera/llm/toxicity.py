@@ -139,7 +139,8 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     known = labels.select(F.col(key).alias("key"), F.col("label").cast("int")).where("label in (0, 1)").dropDuplicates(["key"])
     known = known.withColumn("part", (fold("key", 1 << 20) % 2).cast("int"))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    table = count_prefixes(texts.join(known, "key"))
+    # Labels grow with the corpus, so they are never broadcast.
+    table = count_prefixes(texts.join(known.hint("merge"), "key"))
     # The curve is fitted on texts that the counts under it haven't seen.
     halves = [log_ratios(table[1 - half], table[3 - half], table[4]) for half in (0, 1)]
     # At most CURVE_ROWS short rows are broadcast, so the texts aren't shuffled again.
