@@ -136,36 +136,44 @@ def car_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def _vocabulary_stage(train: DataFrame) -> tuple[SQLTransformer, dict[str, list[str]]]:
+def _vocabulary_stage(train: DataFrame, unseen_as_other: bool = True) -> tuple[SQLTransformer, dict[str, list[str]]]:
     """Map each category to its kept, lower-cased level or 'other'.
 
     Brands and car types keep levels above their rare limit (at most 100/limit
-    levels, a bounded list); fuel and paint keep every training level.
+    levels, a bounded list); fuel and paint keep every training level. A level
+    that `train` lacks becomes 'other' too, or stays as it is, so that its
+    one-hot block is all zeros.
     """
     vocab: dict[str, list[str]] = {}
+    rare: dict[str, list[str]] = {}
     n = train.count()
     for c in CATEGORICAL:
-        counts = train.groupBy(F.col(c).alias("v")).count()
-        if c in RARE_LIMITS:
-            share = F.bround(F.lit(100.0) * F.col("count") / F.lit(n), 2)
-            counts = counts.where(share > RARE_LIMITS[c])
-        vals = sorted({(r["v"].lower() if r["v"] is not None else NULL_LEVEL)
-                       for r in counts.select("v").collect()})
-        vocab[c] = vals
+        share = F.bround(F.lit(100.0) * F.col("count") / F.lit(n), 2)
+        level = F.coalesce(F.lower(F.col("v")), F.lit(NULL_LEVEL))
+        levels = train.groupBy(F.col(c).alias("v")).count().groupBy(level.alias("level")).agg(
+            F.bool_or(share > RARE_LIMITS[c] if c in RARE_LIMITS else F.lit(True)).alias("kept"))
+        if unseen_as_other:
+            levels = levels.where("kept")
+        found = levels.orderBy("level").collect()
+        vocab[c] = [r["level"] for r in found if r["kept"]]
+        rare[c] = [r["level"] for r in found if not r["kept"]]
+
     def case(c):
-        known = ", ".join("'" + v.replace("'", "''") + "'" for v in vocab[c]) or "NULL"
         v = f"COALESCE(lower(`{c}`), '{NULL_LEVEL}')"
-        return f"CASE WHEN {v} IN ({known}) THEN {v} ELSE '{OTHER}' END AS `{c}`"
+        quoted = ", ".join("'" + x.replace("\\", "\\\\").replace("'", "\\'") + "'" for x in (vocab if unseen_as_other else rare)[c]) or "NULL"
+        if unseen_as_other:
+            return f"CASE WHEN {v} IN ({quoted}) THEN {v} ELSE '{OTHER}' END AS `{c}`"
+        return f"CASE WHEN {v} IN ({quoted}) THEN '{OTHER}' ELSE {v} END AS `{c}`"
     others = [c for c in CATEGORICAL]
     stmt = "SELECT " + ", ".join([case(c) for c in CATEGORICAL]) + \
         ", * EXCEPT (" + ", ".join(f"`{c}`" for c in others) + ") FROM __THIS__"
     return SQLTransformer(statement=stmt), vocab
 
 
-def fit_pricing_preparation(train: DataFrame, categorical: bool = True):
+def fit_pricing_preparation(train: DataFrame, categorical: bool = True, unseen_as_other: bool = True):
     """Fitted vocabulary stage + scaling/one-hot stages, both from `train`."""
     if categorical:
-        vocab_stage, vocab = _vocabulary_stage(train)
+        vocab_stage, vocab = _vocabulary_stage(train, unseen_as_other)
         mapped = vocab_stage.transform(train)
     else:
         vocab_stage, vocab, mapped = None, {}, train
@@ -239,26 +247,46 @@ MODELS = {"linear": ("linear", 0.0), "ridge": ("ridge", 1.5), "lasso": ("lasso",
           "boosting_second": ("tree", None)}
 
 
+def fit_regressor(data: DataFrame, name: str):
+    """Fit the named regressor on prepared rows (features, label)."""
+    kind, alpha = MODELS[name]
+    if kind == "tree":
+        return tree_estimator(name).fit(data)
+    n, sd = label_stats(data, "label")
+    return linear_estimator(name, alpha, n, sd).fit(data)
+
+
 def fit_price_model(train: DataFrame, name: str) -> PipelineModel:
     """Preparation fitted on `train` followed by the named regressor."""
-    kind, alpha = MODELS[name]
     prep, _, _ = fit_pricing_preparation(train)
-    data = prep.transform(_with_label(train))
-    if kind == "tree":
-        est = tree_estimator(name)
-    else:
-        n, sd = label_stats(data, "label")
-        est = linear_estimator(name, alpha, n, sd)
-    model = est.fit(data)
-    return PipelineModel(list(prep.stages) + [model])
+    return PipelineModel([*prep.stages, fit_regressor(prep.transform(_with_label(train)), name)])
 
 
-def _r2(model: PipelineModel, df: DataFrame) -> dict:
-    return regression_metrics(model.transform(_with_label(df)))
+def compare_on_split(train: DataFrame, test: DataFrame, parallelism: int = len(MODELS),
+                     save_to: str | None = None) -> dict[str, tuple[dict, dict]]:
+    """Metrics of every model on the rows it learned from and on `test`.
+
+    The preparation is fitted once, on `train`, and all models share its
+    features. Categories that `train` lacks encode as zeros. With `save_to`,
+    each model is saved there with its preparation.
+    """
+    prep, _, _ = fit_pricing_preparation(train, unseen_as_other=False)
+    known, held = (prep.transform(_with_label(rows)).select("features", "label").cache() for rows in (train, test))
+
+    def run(name: str) -> tuple[dict, dict]:
+        model = fit_regressor(known, name)
+        if save_to:
+            PipelineModel([*prep.stages, model]).write().overwrite().save(os.path.join(save_to, name))
+        return regression_metrics(model.transform(known)), regression_metrics(model.transform(held))
+
+    found = run_parallel([lambda n=n: run(n) for n in MODELS], parallelism)
+    known.unpersist()
+    held.unpersist()
+    return dict(zip(MODELS, found, strict=True))
 
 
 def car_price_model_comparison(spark: SparkSession, data_dir: str, folds: int = 10,
-                               parallelism: int = 8, output: str | None = None) -> DataFrame:
+                               parallelism: int = 3, output: str | None = None) -> DataFrame:
     """Six regressors: holdout fit, 10-fold CV, saved models and a runs table."""
     root = output or output_path(spark, "car_price_models")
     df = load_listings(spark, data_dir)
@@ -268,25 +296,18 @@ def car_price_model_comparison(spark: SparkSession, data_dir: str, folds: int =
     fold = F.pmod(md5_key_hash("listing_id", SEED), F.lit(folds))
     all_rows = df.withColumn("__fold", fold).cache()
 
-    def holdout(name):
-        model = fit_price_model(train, name)
-        model.write().overwrite().save(os.path.join(root, "models", name))
-        return _r2(model, train), _r2(model, test)
-
-    def fold_score(name, k):
-        fit_rows = all_rows.where(F.col("__fold") != k).drop("__fold")
-        held = all_rows.where(F.col("__fold") == k).drop("__fold")
-        return _r2(fit_price_model(fit_rows, name), held)["r2"]
-
-    # every fit is independent: run them all concurrently
-    tasks = [("holdout", n, None) for n in MODELS] + [("fold", n, k) for n in MODELS for k in range(folds)]
-    results = run_parallel([lambda t=t: holdout(t[1]) if t[0] == "holdout" else fold_score(t[1], t[2])
-                            for t in tasks], parallelism)
-    by_task = dict(zip([(t[0], t[1], t[2]) for t in tasks], results))
+    def cross(k: int) -> dict[str, tuple[dict, dict]]:
+        rows = [all_rows.where(c).drop("__fold") for c in (F.col("__fold") != k, F.col("__fold") == k)]
+        return compare_on_split(*rows)
+
+    # Splits are independent: some run at once, each with its features cached.
+    holdout, *crossed = run_parallel(
+        [lambda: compare_on_split(train, test, save_to=os.path.join(root, "models")),
+         *[lambda k=k: cross(k) for k in range(folds)]], parallelism)
     rows = []
     for name in MODELS:
-        tr, te = by_task[("holdout", name, None)]
-        scores = [by_task[("fold", name, k)] for k in range(folds)]
+        tr, te = holdout[name]
+        scores = [c[name][1]["r2"] for c in crossed]
         mean = sum(scores) / len(scores)
         std = (sum((x - mean) ** 2 for x in scores) / len(scores)) ** 0.5
         rows.append((name, tr["r2"], te["r2"], round(tr["r2"] - te["r2"], 3), te["rmse"], te["mae"], mean, std))

@@ -93,3 +93,33 @@ def test_scoring_maps_unseen_levels_and_is_row_independent(spark, sf001):
     valid = P.price_request_validation(spark, sf001).where("valid").count()
     assert len(scored) == valid and scored.request_id.is_unique
     assert scored.predicted_price.notna().all()
+
+
+def test_categories_missing_from_training_encode_as_zeros_or_other(spark, sf001):
+    rows = P.load_listings(spark, sf001)
+    top = rows.groupBy("model_key").count().orderBy(F.desc("count")).first()["model_key"]
+    train, unseen = rows.where(F.col("model_key") != top), rows.where(F.col("model_key") == top).limit(5)
+    for as_other in (False, True):
+        prep, names, _ = P.fit_pricing_preparation(train, unseen_as_other=as_other)
+        brands = [i for i, n in enumerate(names) if n.startswith("model_key=")]
+        for row in prep.transform(P._with_label(unseen)).select("features").collect():
+            block = [row["features"][i] for i in brands]
+            assert sum(block) == as_other
+            assert block[[names[i] for i in brands].index("model_key=other")] == as_other
+
+
+def test_models_share_a_preparation_and_match_least_squares(spark, sf001, monkeypatch):
+    monkeypatch.setattr(P, "MODELS", {n: P.MODELS[n] for n in ("linear", "ridge")})
+    split = P.split_exact(P.load_listings(spark, sf001), "listing_id", 0.2, P.SEED).cache()
+    train, test = (split.where(F.col("split") == s).drop("split") for s in ("train", "test"))
+    found = P.compare_on_split(train, test)
+    prep, _, _ = P.fit_pricing_preparation(train, unseen_as_other=False)
+    (x, y), (hx, hy) = ((np.array([r["features"].toArray() for r in rows]), np.array([r["label"] for r in rows]))
+                        for rows in (prep.transform(P._with_label(t)).select("features", "label").collect() for t in (train, test)))
+    centred = x - x.mean(0)
+    for name, alpha in (("linear", 0.0), ("ridge", 1.5)):
+        gram = centred.T @ centred + alpha * np.eye(x.shape[1])
+        w = np.linalg.lstsq(gram, centred.T @ (y - y.mean()), rcond=None)[0]
+        for metrics, features, label in zip(found[name], (x, hx), (y, hy)):
+            left = label - y.mean() - (features - x.mean(0)) @ w
+            assert metrics["r2"] == pytest.approx(1 - (left ** 2).sum() / ((label - label.mean()) ** 2).sum(), abs=1e-5)
