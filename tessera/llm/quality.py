@@ -70,9 +70,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Build both dictionaries and the curve from a sample of the documents in
     `labels` (key, label 0 or 1): up to SAMPLE_ROWS of each class, by hash.
 
-    Half of them build the dictionaries, the other half the curve.
+    Half of them build the dictionaries, the other half the curve, where each
+    class weighs as much as it has labelled documents.
     """
     known = labels.select(F.col(key).alias("key"), F.col("label").cast("int")).where("label in (0, 1)").dropDuplicates(["key"])
+    labelled = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     chosen = labelled_sample(known.where("label = 0"), "key", SAMPLE_ROWS).union(
         labelled_sample(known.where("label = 1"), "key", SAMPLE_ROWS))
     chosen = chosen.withColumn("part", (fold("key", 1 << 20) % 2).cast("int"))
@@ -90,9 +92,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         return values.map(lambda t: sizes(t, good, bad), na_action=None)
 
     points = sample.where("part = 1").select("label", measure("text").alias("sizes")).toPandas()
-    # The curve expects both classes as often as they are labelled in the corpus.
     features = np.array(points["sizes"].tolist(), float).reshape(-1, 3)
-    return good, bad, fit_logistic(features, points["label"].to_numpy())
+    # A sampled text stands for all labelled ones of its class that it was drawn from,
+    # so the curve expects both classes as often as they are labelled, whatever the sample's size.
+    weights = np.array([max(labelled[label] / SAMPLE_ROWS, 1.0) for label in points["label"]])
+    return good, bad, fit_logistic(features, points["label"].to_numpy(), row_weights=weights)
 
 
 def score(docs: DataFrame, model: tuple[bytes, bytes, Logistic], key: str = "doc_id", text: str = "text") -> DataFrame:

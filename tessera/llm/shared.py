@@ -69,20 +69,24 @@ class Logistic:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[1:] + self.weights[0], -30, 30)))
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> Logistic:
-    """Fit by Newton's method with a small penalty; no rows or one label give a flat curve."""
+def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, row_weights: np.ndarray | None = None) -> Logistic:
+    """Fit by Newton's method with a small penalty; no rows or one label give a flat curve.
+
+    A row of weight 2 counts as two equal rows.
+    """
     features, labels = np.atleast_2d(np.asarray(features, float)), np.asarray(labels, float)
     width = features.shape[1]
     if not len(labels):
         return Logistic(np.zeros(width), np.ones(width), np.zeros(width + 1))
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-9
     x = np.column_stack([np.ones(len(labels)), (features - mean) / scale])
+    share = np.ones(len(labels)) if row_weights is None else row_weights
     weights = np.zeros(width + 1)
     penalty = np.diag([1e-6, *np.full(width, ridge)])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curve = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + penalty
-        step = np.linalg.solve(curve, x.T @ (labels - p) - penalty @ weights)
+        curve = (x * (share * (p * (1 - p) + 1e-9))[:, None]).T @ x + penalty
+        step = np.linalg.solve(curve, x.T @ (share * (labels - p)) - penalty @ weights)
         weights += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-8:
             break

@@ -49,6 +49,15 @@ def test_quality_on_held_out_texts(labelled):
     assert {r.score for r in untrained.collect()} == {0.5}
 
 
+def test_quality_expects_the_classes_as_often_as_labelled(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_ROWS", 60)
+    # Made-up texts that say nothing about their label: five in six are good.
+    rows = [(i, prose(i, 60), int(i % 6 > 0)) for i in range(600)]
+    alike = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = quality.score(alike, quality.fit(alike, alike.select("doc_id", "label"))).toPandas()["score"]
+    assert abs(scores.mean() - 5 / 6) < 0.1
+
+
 def test_url_trees_on_held_out_urls(spark):
     pick, rows = random.Random(8), []
     for i in range(600):
