@@ -6,7 +6,6 @@ parameter counts, and how often labelled URLs with the same suffix were bad.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import labelled_sample, read
+from tessera.llm.shared import attach, labelled_sample, read, write_shared
 
 #: Rules of the list: host and path start, and the verdict.
 RULES = {
@@ -60,47 +59,58 @@ def lexical_features(url: str | None) -> list[float]:
             len([p for p in query.split("&") if p]), host.count("."), host.count("-")]
 
 
-def suffixes(url: str | None) -> tuple[str, str]:
-    """Last label and last two labels of the host."""
-    host = re.split(r"[/?#]", (url or "").partition("://")[2], maxsplit=1)[0].lower()
-    return host.rpartition(".")[2], ".".join(host.split(".")[-2:])
+def suffix(host: Column, labels: int) -> Column:
+    """The last `labels` labels of a host."""
+    return F.substring_index(host, ".", -labels)
 
 
 @dataclass
 class UrlModel:
-    """Fitted trees, with the share of bad URLs of each suffix in the sample."""
+    """Fitted trees, with a table of the share of bad URLs of each labelled suffix (columns suffix, share)."""
 
     trees: GBTClassificationModel
-    shares: dict[str, float]
+    shares: DataFrame
     overall: float
 
 
-def with_features(urls: DataFrame, url: str, shares: dict[str, float], overall: float) -> DataFrame:
+def suffix_shares(known: DataFrame, overall: float) -> DataFrame:
+    """Share of bad URLs (columns url, bad) under each last label and last two labels of a host, drawn to `overall` where URLs are few."""
+    host = host_of(F.col("url"))
+    each = known.select("bad", F.explode(F.array_distinct(F.array(suffix(host, 1), suffix(host, 2)))).alias("suffix"))
+    return each.groupBy("suffix").agg(((F.sum("bad") + 20 * overall) / (F.count("bad") + 20)).alias("share"))
+
+
+def with_features(urls: DataFrame, url: str, shares: DataFrame, overall: float) -> DataFrame:
     """Add `_features`, the vector that the trees see."""
+    # The shares are looked up once for each suffix that occurs, then joined to the URLs.
+    rows = urls.withColumn("_two", suffix(host_of(F.col(url)), 2))
+    twos = write_shared(rows.groupBy("_two").agg(F.count(F.lit(1)).alias("_urls")).withColumn("_one", suffix(F.col("_two"), 1)), "suffixes")
+    ones = twos.groupBy("_one").agg(F.count(F.lit(1)).alias("_twos"))
+    ones = ones.join(shares.toDF("_one", "_share_one"), "_one", "left")
+    facts = attach(twos, ones, "_one", "_twos").join(shares.toDF("_two", "_share_two"), "_two", "left")
+    facts = facts.select("_two", "_urls", *[F.coalesce(c, F.lit(overall)).alias(c) for c in ("_share_one", "_share_two")])
 
     @F.pandas_udf("array<double>")
-    def features(values: pd.Series) -> pd.Series:
-        return values.map(lambda u: [*lexical_features(u), *(shares.get(s, overall) for s in suffixes(u))], na_action=None)
+    def lexical(values: pd.Series) -> pd.Series:
+        return values.map(lexical_features, na_action=None)
 
-    return urls.withColumn("_features", array_to_vector(features(F.col(url))))
+    features = F.concat(lexical(F.col(url)), F.array("_share_one", "_share_two"))
+    return attach(rows, facts, "_two", "_urls").select(*urls.columns, array_to_vector(features).alias("_features"))
 
 
 def fit(labelled: DataFrame, url: str = "url", bad: str = "bad", limit: int = SAMPLE_ROWS, trees: int = 20) -> UrlModel | None:
-    """Fit on `labelled` URLs (`bad`: 0 or 1), at most `limit` of them, picked by hash.
+    """Fit on `labelled` URLs (`bad`: 0 or 1): suffix shares on all of them, trees on at most `limit`, picked by hash.
 
     Rows without a URL or label are left out. None if not both labels occur.
     """
-    known = labelled.select(F.col(url).alias("url"), F.col(bad).cast("double").alias("bad")).dropna()
+    known = write_shared(labelled.select(F.col(url).alias("url"), F.col(bad).cast("double").alias("bad")).dropna(), "labelled")
     sample = labelled_sample(known, "url", limit).toPandas()
     if sample["bad"].nunique() < 2:
         return None
-    overall = float(sample["bad"].mean())
-    keys = pd.DataFrame({"key": [s for u in sample["url"] for s in set(suffixes(u))],
-                         "bad": np.repeat(sample["bad"], [len(set(suffixes(u))) for u in sample["url"]]).to_numpy()})
-    sums = keys.groupby("key")["bad"].agg(["sum", "count"])
-    shares = ((sums["sum"] + 20 * overall) / (sums["count"] + 20)).to_dict()
-    rows = labelled.sparkSession.createDataFrame(sample).coalesce(2)
-    ready = with_features(rows, "url", shares, overall).select("_features", "bad").persist()
+    overall = float(known.agg(F.avg("bad")).first()[0])
+    shares = write_shared(suffix_shares(known, overall), "shares")
+    rows = labelled.sparkSession.createDataFrame(sample)
+    ready = with_features(rows, "url", shares, overall).select("_features", "bad").coalesce(2).persist()
     model = GBTClassifier(featuresCol="_features", labelCol="bad", maxIter=trees, maxDepth=3, seed=7).fit(ready)
     ready.unpersist()
     return UrlModel(model, shares, overall)

@@ -71,3 +71,13 @@ def test_url_trees_on_held_out_urls(spark):
     assert ((held["bad_probability"] >= 0.5) == (held["bad"] == 1)).mean() > 0.95 and len(found) == 601
     assert url_filter.fit(urls.where("bad = 1")) is None
     assert url_filter.score(urls, None).where("bad_probability <> 0").count() == 0
+
+
+def test_url_suffixes_count_all_labelled_urls(spark):
+    # Made-up hosts, alike but for their suffix: every URL of half of them is bad.
+    rows = [(f"http://a.h{i % 100:02}.example/{i:04}", int(i % 100 < 50)) for i in range(3000)]
+    urls = spark.createDataFrame(rows, "url string, bad int")
+    found = url_filter.score(urls, url_filter.fit(urls, limit=60)).toPandas()
+    assert len(found) == 3000 and ((found["bad_probability"] >= 0.5) == (found["bad"] == 1)).mean() > 0.99
+    shares = {r["suffix"]: r["share"] for r in url_filter.fit(urls, limit=60).shares.collect()}
+    assert len(shares) == 101 and shares["example"] == 0.5 and shares["h00.example"] == pytest.approx((30 + 10) / 50)
