@@ -10,6 +10,7 @@ tokens of both end closes a group, and all tokens of a group are linked.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,100 +21,156 @@ from pyspark.sql import functions as F
 from tessera.llm import tokens
 from tessera.llm.shared import read, write_shared
 
-#: Windows of up to this many tokens are remembered, and this many of them by a task.
-REMEMBERED_TOKENS, REMEMBERED = 32, 200_000
+#: Linked pairs that a task remembers for the windows it has seen, before it starts anew.
+REMEMBERED = 4_000_000
 
 #: Pairs looked up by broadcast, the commonest; the others are joined by shuffle.
 COMMON_PAIRS = 200_000
 
-#: A pair of ids as one number: the first tokenizer's id times this, plus the second's.
-PAIR = 1 << 32
+#: Above all ids. A pair of ids as one number is the first one's times this, plus the second's.
+PAIR = 1 << 24
 
-#: Bytes of group texts after which a batch is handed on.
-BATCH_BYTES = 1 << 24
+#: Characters after which a batch of texts is aligned.
+BATCH_LENGTH = 1 << 21
 
 
-def shared_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places in both lists of ascending ends that hold the same byte offset."""
-    at = np.searchsorted(ends_b, ends_a)
-    at_b = np.minimum(at, len(ends_b) - 1)
-    same = ends_b[at_b] == ends_a
-    return np.flatnonzero(same), at_b[same]
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of each run, end to end."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def offsets(strings: pa.Array) -> np.ndarray:
+    """Where each string begins in the array's data, and the end."""
+    return np.frombuffer(strings.buffers()[1], np.int32, len(strings) + 1)
+
+
+@dataclass
+class Windows:
+    """Alignments of windows: groups as text, each with a semicolon, their number,
+    links, and the linked pairs of all windows end to end, with the links of each."""
+
+    texts: pa.Array
+    groups: np.ndarray
+    links: np.ndarray
+    sizes: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
+
+    @classmethod
+    def none(cls) -> Windows:
+        return cls(pa.array([], pa.string()), *[np.zeros(0, np.int64)] * 5)
+
+    def __add__(self, more: Windows) -> Windows:
+        rest = [np.concatenate([getattr(self, f), getattr(more, f)]) for f in ("groups", "links", "sizes", "pairs", "times")]
+        return Windows(pa.concat_arrays([self.texts, more.texts]), *rest)
 
 
 class Aligner:
-    """Aligns texts, remembering the windows seen before."""
+    """Aligns texts, remembering the windows seen before.
+
+    A window is known by the ids of its tokens in order of where they end; those
+    of the second tokenizer have PAIR added.
+    """
 
     def __init__(self, folder: str):
         self.a, self.b = tokens.byte_level(folder), tokens.pieces(folder)
+        self.spelled = [pa.array(v.tokens, pa.binary()) for v in (self.a, self.b)]
+        inner = [f"{i}{end}" for i in range(len(self.a.tokens)) for end in ",|"] + [f"{i}{end}" for i in range(len(self.b.tokens)) for end in ",;"]
+        self.numerals = pa.array(inner, pa.string())
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[tuple[bytes, bytes], tuple] = {}
-
-    def window(self, a: np.ndarray, b: np.ndarray) -> tuple[bytes, int, int, np.ndarray, np.ndarray]:
-        """Groups as text, their number, the number of links, and each linked pair with its links."""
-        cut_a, cut_b = shared_ends(np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b]))
-        texts, codes, links, start_a, start_b = [], [], 0, 0, 0
-        list_a, list_b = a.tolist(), b.tolist()
-        for stop_a, stop_b in zip((cut_a + 1).tolist(), (cut_b + 1).tolist()):
-            group_a, group_b = list_a[start_a:stop_a], list_b[start_b:stop_b]
-            texts.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-            links += len(group_a) * len(group_b)
-            codes.append(self.pairs(group_a, group_b))
-            start_a, start_b = stop_a, stop_b
-        codes, times = summed(*map(np.concatenate, zip(*codes)))
-        return ";".join(texts).encode(), len(texts), links, codes, times
-
-    @staticmethod
-    def pairs(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Each distinct pair of a group and how often its tokens are linked."""
-        if len(a) == len(b) == 1:
-            return np.array([a[0] * PAIR + b[0]]), np.array([1])
-        (ids_a, times_a), (ids_b, times_b) = (np.unique(x, return_counts=True) for x in (a, b))
-        return (ids_a[:, None] * PAIR + ids_b).ravel(), (times_a[:, None] * times_b).ravel()
-
-    def align(self, text: str | None) -> tuple[int, int, int, int, bytes, np.ndarray, np.ndarray]:
-        """Tokens of both kinds, groups, links, groups as text, distinct pairs and the links of each."""
-        nothing = 0, 0, 0, 0, b"", np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known: dict[bytes, int] = {}
+        self.aligned = Windows.none()
+
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids by both tokenizers; none if either can't give back the text byte for byte."""
+        nothing = np.zeros(0, np.int32), np.zeros(0, np.int32)
         if not text:
             return nothing
-        ids_a, ids_b = self.a.encode(" " + text), self.b.encode(text)
+        ids = np.array(self.a.encode(" " + text), np.int32), np.array(self.b.encode(text), np.int32)
         data = b" " + text.encode()
-        if any(b"".join([v.tokens[i] for i in ids]) != data for v, ids in ((self.a, ids_a), (self.b, ids_b))):
-            return nothing
-        a, b = np.array(ids_a, np.int32), np.array(ids_b, np.int32)
-        end_a, end_b = shared_ends(np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b]))
-        # A window ends where both next tokens start with a space, and at the end.
-        anchor = np.append(self.a.spaced[a[end_a[:-1] + 1]] & self.b.spaced[b[end_b[:-1] + 1]], True)
-        stops_a, stops_b = (end_a[anchor] + 1).tolist(), (end_b[anchor] + 1).tolist()
-        raw_a, raw_b = a.tobytes(), b.tobytes()
-        if len(self.known) > REMEMBERED:
+        return ids if all(t.take(pa.array(i)).buffers()[2] == data for t, i in zip(self.spelled, ids)) else nothing
+
+    def cut(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of texts laid end to end, in order of where they end, and the end of each
+        window: where the next tokens of both start at the same byte with a space."""
+        ends = np.concatenate([np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])])
+        order = np.argsort(ends, kind="stable")
+        spaced = np.concatenate([self.a.spaced[a], self.b.spaced[b]])
+        then = np.append(spaced[1:], True)
+        then[len(a) - 1] = True
+        ends, then = ends[order], then[order]
+        stops = np.flatnonzero((ends[1:] == ends[:-1]) & then[1:] & then[:-1]) + 2
+        return np.concatenate([a, b + PAIR])[order].astype(np.int32), stops
+
+    def learn(self, merged: np.ndarray, lengths: np.ndarray) -> Windows:
+        """Align windows, laid end to end, of the given numbers of tokens."""
+        second = merged >= PAIR
+        ids = np.where(second, merged - PAIR, merged).astype(np.int64)
+        size = np.empty(len(ids), np.int64)
+        size[~second], size[second] = self.a.lengths[ids[~second]], -self.b.lengths[ids[second]]
+        closes = np.cumsum(size) == 0
+        group = np.cumsum(closes) - closes
+        starts = np.cumsum(lengths) - lengths
+
+        side = group * 2 + second
+        order = np.argsort(side, kind="stable")
+        last = np.append(side[order][1:] != side[order][:-1], True)
+        numerals = self.numerals.take(pa.array(2 * (ids[order] + np.where(second[order], len(self.a.tokens), 0)) + last))
+        begins = offsets(numerals)[np.append(starts, len(ids))]
+        texts = pa.StringArray.from_buffers(len(lengths), pa.py_buffer(begins), numerals.buffers()[2])
+
+        # Equal ids of a group are merged before they are paired, so pairs stay as few as there are kinds.
+        kinds, times = np.unique(side * PAIR + ids, return_counts=True)
+        of, token = kinds // PAIR, kinds % PAIR
+        a, b = of % 2 == 0, of % 2 == 1
+        width = np.bincount(of[b] // 2, minlength=int(closes.sum()))
+        at, repeat = of[a] // 2, width[of[a] // 2]
+        partner = ragged((np.cumsum(width) - width)[at], repeat)
+        pairs = np.repeat(token[a], repeat) * PAIR + token[b][partner]
+        times = np.repeat(times[a], repeat) * times[b][partner]
+        window = np.repeat(np.repeat(np.arange(len(lengths)), lengths)[closes][at], repeat)
+        count = len(lengths)
+        return Windows(texts, np.add.reduceat(closes, starts, dtype=np.int64), np.bincount(window, times, count).astype(np.int64),
+                       np.bincount(window, minlength=count), pairs, times)
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """For each text: tokens of both kinds, groups, links, groups as text, distinct pairs and the links of each."""
+        ids = [self.encode(text) for text in texts]
+        n_a, n_b = (np.array([len(i[k]) for i in ids]) for k in (0, 1))
+        if not n_a.sum():
+            zero, empty = pa.array(np.zeros(len(texts), np.int64)), pa.array([[]] * len(texts), pa.list_(pa.int64()))
+            return [zero, zero, zero, zero, pa.array([""] * len(texts)), empty, empty]
+        merged, stops = self.cut(*map(np.concatenate, zip(*ids)))
+        if len(self.aligned.pairs) > REMEMBERED:
             self.forget()
-        times: dict[tuple[bytes, bytes], int] = {}
-        found, own, texts, start_a, start_b = self.known, {}, [], 0, 0
-        for stop_a, stop_b in zip(stops_a, stops_b):
-            key = raw_a[4 * start_a:4 * stop_a], raw_b[4 * start_b:4 * stop_b]
-            aligned = found.get(key) or own.get(key)
-            if aligned is None:
-                aligned = self.window(a[start_a:stop_a], b[start_b:stop_b])
-                short = stop_a - start_a + stop_b - start_b <= REMEMBERED_TOKENS
-                (found if short else own)[key] = aligned
-            times[key] = times.get(key, 0) + 1
-            texts.append(aligned[0])
-            start_a, start_b = stop_a, stop_b
-        windows = [found.get(key) or own[key] for key in times]
-        repeats = np.fromiter(times.values(), np.int64, len(times))
-        groups, links = (int(repeats @ np.array([w[i] for w in windows])) for i in (1, 2))
-        codes = np.concatenate([w[3] for w in windows])
-        linked = np.concatenate([w[4] for w in windows]) * np.repeat(repeats, [len(w[3]) for w in windows])
-        return len(a), len(b), groups, links, b";".join(texts), *summed(codes, linked)
-
-
-def summed(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct code with the sum of its times."""
-    distinct, at = np.unique(codes, return_inverse=True)
-    return distinct, np.bincount(at, times, len(distinct)).astype(np.int64)
+        known, raw, cuts = self.known, merged.tobytes(), (stops * 4).tolist()
+        before = len(known)
+        number = np.array([known.setdefault(raw[i:j], len(known)) for i, j in zip([0, *cuts], cuts)])
+        starts = np.append(0, stops[:-1])
+        distinct, first = np.unique(number, return_index=True)
+        fresh = first[distinct >= before]
+        if len(fresh):
+            lengths = stops[fresh] - starts[fresh]
+            self.aligned += self.learn(merged[ragged(starts[fresh], lengths)], lengths)
+
+        seen, count = self.aligned, len(texts)
+        text_of = np.searchsorted(np.cumsum(n_a + n_b), starts, side="right")
+        joined = seen.texts.take(pa.array(number))
+        borders = offsets(joined)[np.searchsorted(text_of, np.arange(count + 1))]
+        data = joined.buffers()[2].to_pybytes()
+        groups = [data[i:max(i, j - 1)].decode() for i, j in zip(borders[:-1].tolist(), borders[1:].tolist())]
+        size = seen.sizes[number]
+        entry = ragged((np.cumsum(seen.sizes) - seen.sizes)[number], size)
+        owner = np.repeat(text_of, size)
+        order = np.lexsort((seen.pairs[entry], owner))
+        pairs, owner, times = seen.pairs[entry][order], owner[order], seen.times[entry][order]
+        begins = np.flatnonzero(np.diff(pairs, prepend=-1) | np.diff(owner, prepend=-1))
+        lists = pa.array(np.searchsorted(owner[begins], np.arange(count + 1)).astype(np.int32))
+        totals = [np.bincount(text_of, x[number], count).astype(np.int64) for x in (seen.groups, seen.links)]
+        return [*map(pa.array, (n_a, n_b, *totals)), pa.array(groups, pa.string()),
+                *[pa.ListArray.from_arrays(lists, pa.array(x)) for x in (pairs[begins], np.add.reduceat(times, begins))]]
 
 
 def align(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -121,7 +178,7 @@ def align(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text")
 
     Returns a row for each row of `docs`: row (a number of its own), key, n_a and
     n_b (tokens), n_groups, n_links, groups (`a1,a2|b1;a3|b2,b3`, ids in order),
-    pairs (distinct linked ids, as first * 2^32 + second) and times (links of
+    pairs (distinct linked ids, as first * 2^24 + second) and times (links of
     each). Null and empty texts, and those that one vocabulary can't give back
     byte for byte, have no tokens: zeros and empty lists. Other columns are
     ignored, and repeated rows count each.
@@ -133,15 +190,11 @@ def align(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text")
         for batch in batches:
             held, size, start = [], 0, 0
             for i in range(batch.num_rows):
-                held.append(aligner.align(batch.column(1)[i].as_py()))
-                size += len(held[-1][4])
-                if size > BATCH_BYTES or i == batch.num_rows - 1:
-                    *counts, groups, pairs, times = zip(*held)
-                    lists = np.cumsum([0, *map(len, pairs)]).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(row + np.arange(len(held))), batch.column(0).slice(start, len(held)), *[pa.array(c, pa.int64()) for c in counts],
-                         pa.array([g.decode() for g in groups], pa.string()),
-                         *[pa.ListArray.from_arrays(lists, np.concatenate(x)) for x in (pairs, times)]], names)
+                held.append(batch.column(1)[i].as_py())
+                size += len(held[-1] or "")
+                if size > BATCH_LENGTH or i == batch.num_rows - 1:
+                    numbers = pa.array(row + np.arange(len(held)))
+                    yield pa.RecordBatch.from_arrays([numbers, batch.column(0).slice(start, len(held)), *aligner.align(held)], names)
                     row, start, held, size = row + len(held), i + 1, [], 0
 
     kind = docs.schema[key].dataType.simpleString()
