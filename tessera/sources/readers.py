@@ -40,13 +40,31 @@ def content_version(spark: SparkSession, base_dir: str, *names: str) -> str:
     return "-".join(sums)
 
 
+#: How CSV files keep every value: text is quoted where it needs to be, quotes are
+#: doubled, a backslash is a plain character, nothing is trimmed, a null is blank
+#: and an empty text is a pair of quotes.
+CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+#: The parser puts this in place of blank fields, and only what equals it becomes
+#: null. The default is empty text, which would make `""` null too.
+BLANK_FIELD = {"nullValue": "\0blank\0"}
+
+#: Times with up to six decimals.
+TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
+#: What tells the formats of lake files apart.
+FORMATS = ("csv", "json")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              encoding: str = "UTF-8", infer: bool = False) -> DataFrame:
-    """Headed CSV; quoted fields may hold commas; blank fields are missing."""
-    reader = (spark.read.option("header", True).option("encoding", encoding)
-              .option("escape", '"').option("multiLine", True))
+    """Headed CSV. Quoted fields may hold commas, quotes and line breaks; blank
+    fields are null and `""` is empty text. A header that differs from the
+    schema and a row that doesn't fit it are errors."""
+    reader = spark.read.options(**CSV_OPTIONS, **BLANK_FIELD, **TIME_OPTIONS, multiLine=True).option("encoding", encoding)
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).options(enforceSchema=False, mode="FAILFAST")
     else:
         reader = reader.option("inferSchema", infer)
     return reader.csv(path)
@@ -54,22 +72,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None,
               multi_line: bool = False) -> DataFrame:
-    """JSON records; JSON Lines by default, one array per file with multi_line."""
-    reader = spark.read.option("multiLine", multi_line)
+    """JSON records; JSON Lines by default, one array per file with multi_line.
+    With a schema, a record that doesn't fit it is an error."""
+    reader = spark.read.options(**TIME_OPTIONS, multiLine=multi_line)
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("mode", "FAILFAST")
     return reader.json(path)
 
 
-def read_prefix(spark: SparkSession, uri: str, fmt: str, schema: StructType | str | None = None,
-                glob: str | None = None) -> DataFrame:
-    """Every file of one format under a lake prefix, with its source path kept."""
-    reader = spark.read.format(fmt).option("recursiveFileLookup", True)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(uri)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+def read_prefix(spark: SparkSession, prefix: str, schema: StructType | str) -> DataFrame:
+    """All rows of the .csv and .json files below a lake prefix, at any depth.
+
+    Adds the columns format ('csv' or 'json') and source_file, after the file
+    that a row came from. Files with other endings are ignored, and a prefix
+    without any such file gives no rows.
+    """
+    found = None
+    for fmt in FORMATS:
+        options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{fmt}", "mode": "FAILFAST", **TIME_OPTIONS}
+        if fmt == "csv":
+            options |= {**CSV_OPTIONS, **BLANK_FIELD, "multiLine": True, "enforceSchema": False}
+        rows = spark.read.format(fmt).options(**options).schema(schema).load(prefix)
+        rows = rows.select("*", F.lit(fmt).alias("format"), F.col("_metadata.file_path").alias("source_file"))
+        found = rows if found is None else found.unionByName(rows)
+    return found

@@ -10,6 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tessera.sources.readers import CSV_OPTIONS
+
+#: Times with all six decimals.
+TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
 
 
@@ -23,13 +28,13 @@ def write_table(df: DataFrame, path: str, if_exists: str = "replace",
     return path
 
 
-def write_csv(df: DataFrame, path: str, if_exists: str = "replace") -> str:
-    """CSV with a header row and no index column."""
-    df.write.mode(MODES[if_exists]).option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, if_exists: str = "replace", partition_by: Sequence[str] = ()) -> str:
+    """CSV with a header row and no index column; `read_csv` gives back every value."""
+    df.write.mode(MODES[if_exists]).partitionBy(*partition_by).options(**CSV_OPTIONS, **TIME_OPTIONS).csv(path)
     return path
 
 
-def write_json(df: DataFrame, path: str, if_exists: str = "replace") -> str:
-    """JSON Lines records."""
-    df.write.mode(MODES[if_exists]).json(path)
+def write_json(df: DataFrame, path: str, if_exists: str = "replace", partition_by: Sequence[str] = ()) -> str:
+    """JSON Lines records; `read_json` gives back every value."""
+    df.write.mode(MODES[if_exists]).partitionBy(*partition_by).options(**TIME_OPTIONS).json(path)
     return path
