@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tessera.functions.columns import col_of
+from tessera.operators.quantiles import rank_quantiles
 from tessera.operators.relational import attach_scalars
 
 
@@ -158,24 +159,25 @@ def correlation_band(r: Column, high: float = 0.7, moderate: float = 0.3) -> Col
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
               approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """One row per column: n, mean, sd, min, quantiles (linear interpolation
-    at position (n-1)p, as `percentile`), max. `approx` switches to the
-    bounded-memory `percentile_approx` sketch."""
+    at position (n-1)p, as `percentile`), max. Exact ones are found by rank;
+    `approx` switches to the bounded-memory `percentile_approx` sketch."""
     aggs = []
     for i, c in enumerate(cols):
         x = as_number(df, c)
-        q = (F.percentile_approx(x, list(probs), accuracy).cast("array<double>") if approx
-             else F.percentile(x, F.array(*[F.lit(p) for p in probs])))
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"),
-                 F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.max(x).alias(f"hi{i}"), q.alias(f"q{i}")]
+                 F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        if approx:
+            aggs.append(F.percentile_approx(x, list(probs), accuracy).cast("array<double>").alias(f"q{i}"))
     wide = df.agg(*aggs)
-    fields = lambda i: [F.lit(cols[i]).alias("column"), F.col(f"n{i}").alias("count"),
-                        F.col(f"m{i}").alias("mean"),
-                        F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("sd"),
-                        F.col(f"lo{i}").alias("min")] + \
-        [F.get(F.col(f"q{i}"), k).alias(f"q{k}") for k in range(len(probs))] + \
-        [F.col(f"hi{i}").alias("max")]
-    return wide.select(F.inline(F.array(*[F.struct(*fields(i)) for i in range(len(cols))])))
+    facts = wide.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
+                 F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("sd"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"),
+                 *([F.col(f"q{i}").alias("quantiles")] if approx else [])) for i, c in enumerate(cols)])))
+    if not approx:
+        values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), as_number(df, c).alias("value")) for c in cols])))
+        counts = values.where("value is not null").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+        facts = facts.join(rank_quantiles(counts, ["column"], "value", probs), "column", "left")
+    return facts.select("column", "count", "mean", "sd", "min", *[F.get("quantiles", F.lit(k)).alias(f"q{k}") for k in range(len(probs))], "max")
 
 
 def trendline(points: DataFrame, x: str, y: str) -> DataFrame:

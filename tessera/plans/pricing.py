@@ -21,6 +21,7 @@ from tessera.operators.models import (label_stats, linear_estimator, regression_
                                       run_parallel, tree_estimator)
 from tessera.operators.profiling import (collapse_rare, profile_categorical, profile_numeric,
                                          unique_values)
+from tessera.operators.quantiles import group_statistics
 from tessera.operators.relational import attach_scalars, dedupe_exact, hash_sample, value_counts
 from tessera.operators.splits import split_exact
 from tessera.operators.stats import pair_correlations
@@ -67,6 +68,11 @@ def car_price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_correlations(load_listings(spark, data_dir), cols)
 
 
+def car_group_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price, mileage and power statistics for every value of every text and yes-or-no column."""
+    return group_statistics(load_listings(spark, data_dir), CATEGORICAL + BOOLEANS, [TARGET, *NUMERIC])
+
+
 def car_unique_values(spark: SparkSession, data_dir: str, column: str = "paint_color") -> DataFrame:
     """Distinct values of one listing column (for request forms)."""
     return unique_values(load_listings(spark, data_dir), column)
@@ -403,6 +409,14 @@ CAR_CATEGORICAL_PROFILE_SQL = " UNION ALL ".join(
        (SELECT COUNT(*) FROM car_prices WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY COUNT(*) DESC LIMIT 1) AS freq"""
     for c in ["model_key", "fuel", "paint_color", "car_type"])
 
+CAR_GROUP_STATISTICS_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"""SELECT '{g}' AS "column", {g}::VARCHAR AS level, '{t}' AS target_column, {t} AS x FROM car_prices"""
+    for g in CATEGORICAL + BOOLEANS for t in [TARGET, *NUMERIC]) + """)
+SELECT "column", level, target_column, AVG(x) AS mean, MEDIAN(x) AS median, MAX(x) AS max, MIN(x) AS min,
+       SUM(x)::BIGINT AS sum, COUNT(x) AS count
+FROM v WHERE level IS NOT NULL GROUP BY ALL HAVING COUNT(x) > 0
+"""
+
 CAR_VALUE_COUNTS_SQL = """
 SELECT model_key, COUNT(*) AS listings, 100.0 * COUNT(*) / (SELECT COUNT(*) FROM car_prices) AS pct
 FROM car_prices GROUP BY model_key

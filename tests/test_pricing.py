@@ -14,6 +14,7 @@ CASES = [
     ("price_per_minute", P.price_per_minute, P.PRICE_PER_MINUTE_SQL, None),
     ("car_train_test_split", P.car_train_test_split, P.CAR_TRAIN_TEST_SPLIT_SQL, ["listing_id"]),
     ("collapse_rare_levels", P.collapse_rare_levels, P.COLLAPSE_RARE_LEVELS_SQL, ["column", "level"]),
+    ("car_group_statistics", P.car_group_statistics, P.CAR_GROUP_STATISTICS_SQL, ["column", "level", "target_column"]),
     ("car_price_correlations", P.car_price_correlations, P.CAR_PRICE_CORRELATIONS_SQL, ["col_a", "col_b"]),
 ]
 
