@@ -14,8 +14,9 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from tessera.llm.shared import attach, labelled_sample, read, write_shared
+from tessera.llm.shared import attach, fold, labelled_sample, read, write_shared
 
 #: Rules of the list: host and path start, and the verdict.
 RULES = {
@@ -73,11 +74,43 @@ class UrlModel:
     overall: float
 
 
-def suffix_shares(known: DataFrame, overall: float) -> DataFrame:
-    """Share of bad URLs (columns url, bad) under each last label and last two labels of a host, drawn to `overall` where URLs are few."""
+#: Parts of the labelled URLs; the trees see a URL with the shares that the other parts give.
+FOLDS = 5
+
+
+def suffix_counts(known: DataFrame) -> DataFrame:
+    """Bad and all URLs (columns url, bad) under each last label and last two labels of a host, by fold of the URL."""
+    host = host_of(F.col("url"))
+    each = known.select("bad", fold("url", FOLDS).alias("fold"), F.explode(F.array_distinct(F.array(suffix(host, 1), suffix(host, 2)))).alias("suffix"))
+    return each.groupBy("suffix", "fold").agg(F.sum("bad").alias("bad"), F.count("bad").alias("urls"))
+
+
+def share(bad: Column, urls: Column, overall: float) -> Column:
+    """Share of bad URLs, drawn to `overall` where URLs are few."""
+    return ((bad + 20 * overall) / (urls + 20)).alias("share")
+
+
+def with_held_out_shares(rows: DataFrame, counts: DataFrame, overall: float) -> DataFrame:
+    """Add `_features` to labelled URLs, with shares from the other folds only: a
+    share that held the URL's own label would give it away."""
+    whole = counts.groupBy("suffix").agg(F.sum("bad").alias("_bad"), F.sum("urls").alias("_urls"))
+    rest = counts.join(whole, "suffix").select("suffix", "fold", share(F.col("_bad") - F.col("bad"), F.col("_urls") - F.col("urls"), overall))
     host = host_of(F.col("url"))
-    each = known.select("bad", F.explode(F.array_distinct(F.array(suffix(host, 1), suffix(host, 2)))).alias("suffix"))
-    return each.groupBy("suffix").agg(((F.sum("bad") + 20 * overall) / (F.count("bad") + 20)).alias("share"))
+    found = rows.withColumns({"_one": suffix(host, 1), "_two": suffix(host, 2), "_fold": fold("url", FOLDS)})
+    for name in ("one", "two"):
+        found = found.join(rest.toDF(f"_{name}", "_fold", f"_share_{name}"), [f"_{name}", "_fold"])
+    return found.select(*rows.columns, feature_vector(F.col("url")).alias("_features"))
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def lexical(values: pd.Series) -> pd.Series:
+    """The lexical features of each URL."""
+    return values.map(lexical_features, na_action=None)
+
+
+def feature_vector(url: Column) -> Column:
+    """What the trees see of a row with the shares of its two suffixes."""
+    return array_to_vector(F.concat(lexical(url), F.array("_share_one", "_share_two")))
 
 
 def with_features(urls: DataFrame, url: str, shares: DataFrame, overall: float) -> DataFrame:
@@ -90,12 +123,7 @@ def with_features(urls: DataFrame, url: str, shares: DataFrame, overall: float)
     facts = attach(twos, ones, "_one", "_twos").join(shares.toDF("_two", "_share_two"), "_two", "left")
     facts = facts.select("_two", "_urls", *[F.coalesce(c, F.lit(overall)).alias(c) for c in ("_share_one", "_share_two")])
 
-    @F.pandas_udf("array<double>")
-    def lexical(values: pd.Series) -> pd.Series:
-        return values.map(lexical_features, na_action=None)
-
-    features = F.concat(lexical(F.col(url)), F.array("_share_one", "_share_two"))
-    return attach(rows, facts, "_two", "_urls").select(*urls.columns, array_to_vector(features).alias("_features"))
+    return attach(rows, facts, "_two", "_urls").select(*urls.columns, feature_vector(F.col(url)).alias("_features"))
 
 
 def fit(labelled: DataFrame, url: str = "url", bad: str = "bad", limit: int = SAMPLE_ROWS, trees: int = 20) -> UrlModel | None:
@@ -108,9 +136,10 @@ def fit(labelled: DataFrame, url: str = "url", bad: str = "bad", limit: int = SA
     if sample["bad"].nunique() < 2:
         return None
     overall = float(known.agg(F.avg("bad")).first()[0])
-    shares = write_shared(suffix_shares(known, overall), "shares")
+    counts = write_shared(suffix_counts(known), "counts")
+    shares = write_shared(counts.groupBy("suffix").agg(share(F.sum("bad"), F.sum("urls"), overall)), "shares")
     rows = labelled.sparkSession.createDataFrame(sample)
-    ready = with_features(rows, "url", shares, overall).select("_features", "bad").coalesce(2).persist()
+    ready = with_held_out_shares(rows, counts, overall).select("_features", "bad").coalesce(2).persist()
     model = GBTClassifier(featuresCol="_features", labelCol="bad", maxIter=trees, maxDepth=3, seed=7).fit(ready)
     ready.unpersist()
     return UrlModel(model, shares, overall)

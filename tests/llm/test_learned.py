@@ -81,3 +81,16 @@ def test_url_suffixes_count_all_labelled_urls(spark):
     assert len(found) == 3000 and ((found["bad_probability"] >= 0.5) == (found["bad"] == 1)).mean() > 0.99
     shares = {r["suffix"]: r["share"] for r in url_filter.fit(urls, limit=60).shares.collect()}
     assert len(shares) == 101 and shares["example"] == 0.5 and shares["h00.example"] == pytest.approx((30 + 10) / 50)
+
+
+def test_shares_dont_give_labels_away(spark):
+    """Made-up URLs, each with a domain of its own: only the noisy number of digits tells bad ones."""
+    pick, rows = random.Random(12), []
+    for i in range(2400):
+        bad = i % 4 == 0
+        digits = (bad if pick.random() < 0.9 else not bad) * "73" * 6
+        rows.append((i, f"http://{''.join(pick.choices('abcdefghijklmnop', k=9))}{i}.com/page{digits}", int(bad)))
+    urls = spark.createDataFrame(rows, "id int, url string, bad int")
+    found = url_filter.score(urls.where("id % 8 > 3"), url_filter.fit(urls.where("id % 8 < 4"))).toPandas()
+    called = found["bad_probability"] >= 0.5
+    assert (called == (found["bad"] == 1)).mean() > 0.85 and called[found["bad"] == 1].mean() > 0.8
