@@ -9,10 +9,8 @@ borders. No token is shuffled, and only the last sequence can fall short.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,20 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm import tokens
 from tessera.llm.shared import read, write_shared
 
-#: How the byte-level vocabulary splits text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-
-@cache
 def encoder(ranks_file: str):
-    """The byte-level encoder of a rank file: one base64 token and its id in each line."""
-    import tiktoken
-
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    """The byte-level encoder of a rank file, beside which its vocabulary lies as JSON."""
+    folder, name = os.path.split(os.path.splitext(ranks_file)[0])
+    return tokens.byte_level(folder, name, special=True).encode
 
 
 def tokenized(docs: DataFrame, ranks_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -43,9 +35,9 @@ def tokenized(docs: DataFrame, ranks_file: str, end_id: int, key: str = "doc_id"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        encoding = encoder(ranks_file)
+        encode_text = encoder(ranks_file)
         for batch in batches:
-            ids = [np.asarray([*encoding.encode_ordinary(x or ""), end_id], "<u4") for x in batch.column(1).to_pylist()]
+            ids = [np.asarray([*encode_text(x or ""), end_id], "<u4") for x in batch.column(1).to_pylist()]
             n = np.fromiter(map(len, ids), np.int64, len(ids))
             start = before + np.cumsum(n) - n
             before += int(n.sum())
@@ -66,7 +58,7 @@ def pack(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int = 1,
 
     Returns one row for each piece that no border cuts: key, start (ids of the
     document before it), length, ids (binary, little-endian 32-bit), doc_tokens,
-    sequence_id and offset (its place there). Every sequence but the last is
+    sequence_id and offset (its place there). Names of special tokens in a text become those tokens. Every sequence but the last is
     full. Null and empty texts give the end id alone, repeated rows are packed
     as often as they occur, no rows give no rows, and other columns are ignored.
     """

@@ -42,8 +42,8 @@ class Vocabulary:
 
 
 @cache
-def byte_level(folder: str, name: str = "byte_bpe_50k") -> Vocabulary:
-    """The byte-level vocabulary; names of special tokens in a text are plain text."""
+def byte_level(folder: str, name: str = "byte_bpe_50k", special: bool = False) -> Vocabulary:
+    """The byte-level vocabulary. Names of special tokens in a text are plain text, or with `special` those tokens."""
     import tiktoken
     from tokenizers import Tokenizer
 
@@ -51,10 +51,13 @@ def byte_level(folder: str, name: str = "byte_bpe_50k") -> Vocabulary:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
     fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     slow = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
-    slow.encode_special_tokens = True
+    slow.encode_special_tokens = not special
+    names = [token.content for token in slow.get_added_tokens_decoder().values()] if special else []
 
     def encode(text: str) -> list[int]:
-        return slow.encode(text, add_special_tokens=False).ids if has_long_blank(text) else fast.encode_ordinary(text)
+        if has_long_blank(text) or any(name in text for name in names):
+            return slow.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
 
     return Vocabulary(encode, sorted(ranks, key=ranks.get))
 
