@@ -160,7 +160,7 @@ def with_revisits(pages: DataFrame, key: str, payload: Column, least_bytes: int)
             .groupBy("sha1").agg(F.max("_key").alias("_last"), F.count(F.lit(1)).alias("_copies"), F.max("n").alias("_bytes")))
     rows = attach(rows, same, "sha1", "_copies")
     refers = F.when((F.col("_last") > F.col("_key")) & (F.col("_bytes") >= least_bytes), F.col("_last").cast("string"))
-    return rows.withColumns({"record_id": F.col("_key").cast("string"), "refers_to": refers})
+    return rows.withColumns({"record_id": F.coalesce(F.col("_key").cast("string"), F.lit("")), "refers_to": refers})
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", uri: str = "url", payload: str = "html",
@@ -170,6 +170,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", uri: str
     Of pages with equal payloads of at least `least_bytes`, that with the largest
     key is a response and the others revisit it. Null payloads are empty, null
     URLs are left out, rows with the same key are all written, and no rows give no archive.
+    A row without a key is a response whose record identifier is empty.
     Other columns are ignored.
 
     Returns one row for each archive: path and n_records. An archive of a task
@@ -220,5 +221,5 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to archives in shared storage and read them back."""
     pages = read(spark, folder, "pages", "page_id", "url", "html")
     records = read_archives(write_archives(pages, shared_folder(spark, "warc")))
-    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+    return records.select(F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           F.col("refers_to").cast("long").alias("refers_to"))

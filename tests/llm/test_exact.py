@@ -1,5 +1,7 @@
 """Operators with one right answer, against brute-force versions of what they return."""
 
+import base64
+import hashlib
 import os
 import re
 import zlib
@@ -65,6 +67,16 @@ def test_packing_round_trip(docs, texts, no_docs):
     assert packing.pack(no_docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).count() == 0
 
 
+@pytest.mark.parametrize("text", ["a <|endoftext|> b<|endoftext|>", " " * 1_000_000 + "x", "x" + "\n" * 1_000_000], ids=["special", "blanks", "breaks"])
+def test_packing_of_special_names_and_long_blanks(spark, text):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    pieces = packing.pack(spark.createDataFrame([(1, text)], "doc_id int, text string"), os.path.join(folder, "byte_bpe_50k.tiktoken"), length=1 << 21)
+    ids = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert packing.piece_ids(pieces.first().ids).tolist() == [*ids, 1]
+
+
 def fingerprint(text):
     words = WORD.findall((text or "").translate(LOWER))
     runs = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
@@ -198,3 +210,14 @@ def test_url_rules(spark):
 def test_checksums_cover_the_ids(docs):
     row = packing.digest(packing.pack(docs, packing.default_ranks())).where("doc_id = 36").first()
     assert row.ids_crc32 == zlib.crc32((1).to_bytes(4, "little")) and row.doc_tokens == 1
+
+
+def test_archived_pages(spark, tmp_path):
+    """The largest id of equal payloads is the response, and a page without an id is one of its own."""
+    pages = [(1, "a", "<p>é"), (2, "b", "<p>é"), (None, "c", "<p>é"), (3, None, None), (4, "d", "")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: tuple(r)[1:] for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    digest = {h: base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode() for _, _, h in pages}
+    same, empty = (5, digest["<p>é"]), (0, digest[""])
+    assert found == {1: (*same, "revisit", 2), 2: (*same, "response", None), None: (*same, "response", None),
+                     3: (*empty, "revisit", 4), 4: (*empty, "response", None)}
