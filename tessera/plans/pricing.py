@@ -338,9 +338,9 @@ def car_price_model_comparison(spark: SparkSession, data_dir: str, folds: int =
 
 # ---------------------------------------------------------------- requests
 
-def conform_requests(requests: DataFrame) -> DataFrame:
+def conform_requests(requests: DataFrame, *kept: str) -> DataFrame:
     """Cast raw text requests to the typed contract; failed fields are NULL
-    and named (sorted) in `reasons`."""
+    and named (sorted) in `reasons`. The columns in `kept` stay as they are."""
     number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
     typed, checks = {}, {}
     for c in CATEGORICAL:
@@ -359,7 +359,27 @@ def conform_requests(requests: DataFrame) -> DataFrame:
         F.when(~checks[c], F.lit(c)) for c in sorted(order)])))
     return requests.select(
         "request_id", (F.size(failed) == 0).alias("valid"), failed.alias("reasons"),
-        *[typed[c].alias(c) for c in order])
+        *[typed[c].alias(c) for c in order], *kept)
+
+
+def request_report(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per date of receipt: requests, valid and rejected ones, and valid ones that
+    name a category which no listing has (in any case, outer spaces aside)."""
+    checked = conform_requests(requests, "received_at").withColumn("received_date", F.to_date("received_at"))
+    seen = F.lit(True)
+    for c in CATEGORICAL:
+        levels = listings.select(normalized(c).alias(c)).distinct().withColumn(f"_seen_{c}", F.lit(True))
+        checked = checked.join(levels, c, "left")
+        seen = seen & F.coalesce(f"_seen_{c}", F.lit(False))
+    return checked.groupBy("received_date").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected"),
+        F.count_if(F.col("valid") & ~seen).alias("unseen"))
+
+
+def price_request_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of valid, rejected and unseen-category price requests, to watch the feed."""
+    requests = dedupe_exact(read_table(spark, data_dir, "price_requests"), "request_id")
+    return request_report(requests, load_listings(spark, data_dir))
 
 
 def price_request_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

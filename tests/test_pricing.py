@@ -124,3 +124,19 @@ def test_models_share_a_preparation_and_match_least_squares(spark, sf001, monkey
         for metrics, features, label in zip(found[name], (x, hx), (y, hy)):
             left = label - y.mean() - (features - x.mean(0)) @ w
             assert metrics["r2"] == pytest.approx(1 - (left ** 2).sum() / ((label - label.mean()) ** 2).sum(), abs=1e-5)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_daily_request_report(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    listings = P.load_listings(spark, data_dir).toPandas()
+    known = {c: {v.strip(" ").lower() for v in listings[c].dropna()} for c in P.CATEGORICAL}
+    days = {r.request_id: r.received_at.date() for r in spark.read.parquet(f"{data_dir}/price_requests.parquet").collect()}
+    want = {}
+    for r in P.price_request_validation(spark, data_dir).collect():
+        day = want.setdefault(days[r.request_id], [0, 0, 0, 0])
+        unseen = r.valid and any(r[c] not in known[c] for c in P.CATEGORICAL)
+        for i, counts in enumerate((True, r.valid, not r.valid, unseen)):
+            day[i] += counts
+    found = {r.received_date: list(r)[1:] for r in P.price_request_batch_report(spark, data_dir).collect()}
+    assert found == want and sum(day[3] for day in want.values()) > 0
