@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at a path of any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def content_version(spark: SparkSession, base_dir: str, *names: str) -> str:
     """A name for what the tables hold now: equal rows give the same one, in any
     order and folder. What is derived from tables can be kept under it."""
