@@ -3,6 +3,8 @@ comparisons, correlations, and the date-order versus match analysis."""
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -184,6 +186,45 @@ def shared_interest_trendline(spark: SparkSession, data_dir: str) -> DataFrame:
     return trendline(points, "shar", "rate")
 
 
+def preference_weights(rated: DataFrame) -> DataFrame:
+    """What each rating adds to a yes, per gender: weights of a logistic regression
+    of `dec` on the ratings in standard units, with a penalty of half their squares.
+
+    Genders whose answers are all alike, and those without complete rows, have no row.
+    """
+    spark, found = rated.sparkSession, []
+    units = [x for c in RATING_COLUMNS for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]
+    # One row for each gender.
+    for facts in rated.groupBy("gender").agg(F.count(F.lit(1)).alias("n"), F.min("dec").alias("low"), F.max("dec").alias("high"), *units).collect():
+        if facts.low == facts.high:
+            continue
+        scaled = [(F.col(c) - facts[f"m_{c}"]) / facts[f"s_{c}"] if facts[f"s_{c}"] else F.lit(0.0) for c in RATING_COLUMNS]
+        rows = rated.where(F.col("gender") == facts.gender).select(F.col("dec").cast("double").alias("label"), array_to_vector(F.array(*scaled)).alias("features"))
+        # Spark's loss is a mean over the rows, so the penalty is divided by their number too.
+        model = LogisticRegression(regParam=1 / facts.n, standardization=False, maxIter=500, tol=1e-12).fit(rows)
+        found += [(facts.gender, c, float(w)) for c, w in zip(RATING_COLUMNS, model.coefficients.toArray())]
+    return spark.createDataFrame(found, "gender int, attribute string, weight double")
+
+
+def stated_and_real_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What women and men say they want in a partner, beside the ratings that go with their yes."""
+    df = load_survey(spark, data_dir).where("gender is not null")
+    wanted = [F.col(f"{c}1_1").cast("double") for c in RATING_COLUMNS]
+    total = sum(wanted[1:], wanted[0])
+    shares = df.where(total > 0).select("gender", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("attribute"), (100 * w / total).alias("share")) for c, w in zip(RATING_COLUMNS, wanted)])))
+    stated = shares.groupBy("gender", "attribute").agg(F.avg("share").alias("stated_pct"))
+    every = df.select("gender").distinct().select("gender", F.explode(F.array(*map(F.lit, RATING_COLUMNS))).alias("attribute"))
+    out = every.join(stated, ["gender", "attribute"], "left").join(preference_weights(df.dropna(subset=RATING_COLUMNS)), ["gender", "attribute"], "left")
+
+    def rank(c: str):
+        # Six rows for each gender.
+        place = F.row_number().over(Window.partitionBy("gender").orderBy(F.desc_nulls_last(c), "attribute"))
+        return F.when(F.col(c).isNotNull(), place).cast("int")
+
+    return out.select("gender", "attribute", "stated_pct", rank("stated_pct").alias("stated_rank"), "weight", rank("weight").alias("weight_rank"))
+
+
 # DuckDB SQL stating what the jobs return (tables as views under their names).
 
 _COLS = columns_of("speed_dates")

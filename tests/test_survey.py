@@ -89,3 +89,26 @@ def test_yates_applies_at_one_degree_of_freedom(spark):
     exp = obs.sum(1, keepdims=True) * obs.sum(0, keepdims=True) / obs.sum()
     stat = (((np.abs(obs - exp) - 0.5).clip(0)) ** 2 / exp).sum()
     assert got.dof == 1 and math.isclose(got.statistic, stat, rel_tol=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stated_and_real_preferences(spark, request, folder):
+    """Against shares by pandas and a logistic regression by Newton's method."""
+    data_dir = request.getfixturevalue(folder)
+    df, names = S.load_survey(spark, data_dir).toPandas(), S.RATING_COLUMNS
+    found = S.stated_and_real_preferences(spark, data_dir).toPandas().set_index(["gender", "attribute"])
+    assert len(found) == 6 * df.gender.nunique()
+    for gender, own in df.groupby("gender"):
+        wanted = own[[f"{c}1_1" for c in names]].dropna()
+        wanted = wanted[wanted.sum(axis=1) > 0]
+        stated = 100 * wanted.div(wanted.sum(axis=1), axis=0).mean().values
+        rated = own.dropna(subset=names)
+        x, y = rated[names].astype(float), rated.dec.astype(float).values
+        x = np.column_stack([np.ones(len(y)), (x - x.mean()) / x.std(ddof=0)])
+        penalty, w = np.diag([0.0] + [1.0] * 6), np.zeros(7)
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-x @ w))
+            w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (p - y) + penalty @ w)
+        for values, name, rank in ((stated, "stated_pct", "stated_rank"), (w[1:], "weight", "weight_rank")):
+            assert np.allclose(found.loc[gender].loc[names, name], values, atol=1e-5)
+            assert found.loc[gender].sort_values(rank).index.tolist() == [c for _, c in sorted(zip(-values, names))]
