@@ -341,7 +341,7 @@ def cut_group(group: pa.Table, found: pa.Table) -> pa.Table:
         edges = [0, *(x for pair in merged for x in pair), len(text)]
         kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
         spans.append([{"start": a, "length": b - a} for a, b in merged])
-    return pa.table({"key": group.column("key"), "n_bytes": pa.array(sizes, pa.int64()),
+    return pa.table({"key": group.column("key"), "text_hash": group.column("tag"), "n_bytes": pa.array(sizes, pa.int64()),
                      "kept": pa.array(kept, pa.binary()),
                      "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))})
 
@@ -351,6 +351,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     earlier: in a document with a smaller key, or further up in the same one.
 
     Texts are UTF-8 bytes, so a cut can fall within a character. Returns key,
+    text_hash (XXH64 of the whole text, which tells rows with the same key apart),
     n_bytes, kept (binary) and spans, the disjoint runs removed (start, length).
 
     Keys are integers. Null and empty texts stay empty, texts shorter than
@@ -374,7 +375,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     runs = dealt.groupBy("bucket").applyInArrow(runs_of_bucket(length), "number long, runs binary")
     kind = docs.schema[key].dataType.simpleString()
     cut = rows.groupBy("number").cogroup(runs.groupBy("number")).applyInArrow(
-        cut_group, f"key {kind}, n_bytes long, kept binary, spans array<struct<start:long,length:long>>")
+        cut_group, f"key {kind}, text_hash long, n_bytes long, kept binary, spans array<struct<start:long,length:long>>")
     return cut.withColumnRenamed("key", key)
 
 

@@ -1,130 +1,153 @@
 """Toxicity by two Kneser-Ney models, one of toxic and one of ordinary text.
 
-Each model predicts a word letter by letter from the letters before it. What a
-class has not seen backs off to counts that both classes share, so a rare
-expression that says nothing about a class cancels out, while an inflected or
-compounded insult still counts through its stem. A text's evidence is the
-log-likelihood that its words have in excess under the toxic model, normalised by length.
-
-Counts live in a fixed number of hashed cells: every labelled text is counted,
-and the model's size doesn't grow with the corpus.
+A model gives the probability of an expression: a word, or a run of letters in a
+longer word, so that an inflected or compounded insult counts as well. Each count
+is discounted, and what that frees backs off to how many of the two classes know
+the expression, a count that both share. A rare expression thus says little about
+either class. A text's evidence is the log-likelihood that its expressions have in
+excess under the toxic model, normalised by length.
+
+Spark counts the expressions by their exact text, in a table that grows with the
+corpus. Those that tell toxic text are few, and are looked up in blocks.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import ALNUM_WORDS, Logistic, fit_logistic, fold, labelled_sample, read
+from tessera.llm.shared import ALNUM_WORDS, fit_logistic, fold, labelled_sample, read, write_shared
 
-#: Letters (bytes) of a word that the models look at.
-LETTERS = 8
-CELL_BITS = 21
-#: Cells are summed in so many blocks.
-BLOCKS = 64
+#: Letters of a run within a longer word.
+RUN = 5
+#: From this character on, scripts mostly write no blanks between words: every pair of characters is a word.
+UNSPACED = "⺀"
 DISCOUNT = 0.75
-#: Log-likelihood ratios of a word up to this are chance.
+#: Log-likelihood ratios of an expression up to this are chance.
 MARGIN = 2.0
 #: Labelled texts that the curve from evidence to probability is fitted on, at most.
 CURVE_ROWS = 4_000
+#: Telling expressions that are looked up in one pass over a text.
+BLOCK_EXPRESSIONS = 1_000_000
+#: Distinct words that a task holds at a time.
+HELD_WORDS = 500_000
 
 
-def prefix_cells(words: list[bytes]) -> np.ndarray:
-    """Hashed cell of every prefix of every word: a row a word, the empty prefix first.
-
-    The zero byte that ends a short word is a letter too; what follows it has cell -1.
-    """
-    letters = np.array(words, f"S{LETTERS}").reshape(-1, 1).view(np.uint8).astype(np.uint64).reshape(-1, LETTERS)
-    cells = np.zeros((len(words), LETTERS + 1), np.int32)
-    state = np.full(len(words), 17, np.uint64)
-    open_ = np.ones(len(words), bool)
-    for k in range(LETTERS):
-        state = (state + letters[:, k] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        state ^= state >> np.uint64(29)
-        cells[:, k + 1] = np.where(open_, (state >> np.uint64(64 - CELL_BITS)).astype(np.int32), -1)
-        open_ &= letters[:, k] != 0
-    return cells
+def words_of(text: str | None) -> list[str]:
+    words = (text or "").lower().encode().translate(ALNUM_WORDS).decode().split()
+    if not text or max(text) < UNSPACED:
+        return words
+    return [part for w in words for part in ([w] if max(w) < UNSPACED else [w[i:i + 2] for i in range(max(len(w) - 1, 1))])]
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(ALNUM_WORDS).split()
+def expressions_of(word: str) -> list[str]:
+    """The word, and all runs of RUN letters in a longer one."""
+    return [word] if len(word) <= RUN else [word, *(word[i:i + RUN] for i in range(len(word) - RUN + 1))]
 
 
-def count_prefixes(texts: DataFrame) -> np.ndarray:
-    """Sum the prefixes of all texts (columns text, label 0 or 1, part 0 or 1).
+def count_expressions(texts: DataFrame) -> DataFrame:
+    """How often each expression occurs in texts (columns text, label and part, both 0 or 1).
 
-    Returns an array of (5, cells): counts for label and part (0,0), (0,1),
-    (1,0), (1,1), and the cell of the prefix one letter shorter.
+    Returns expression and n_00, n_01, n_10 and n_11: its count by label and part.
     """
-    size = 1 << CELL_BITS
+
+    def rows(counts: list[Counter]) -> pa.RecordBatch:
+        found: list[Counter] = [Counter() for _ in counts]
+        for words, total in zip(counts, found, strict=True):
+            for word, n in words.items():
+                for expression in expressions_of(word):
+                    total[expression] += n
+        return pa.RecordBatch.from_arrays(
+            [pa.array([e for total in found for e in total], pa.string()),
+             pa.array(np.repeat(np.arange(4, dtype=np.int32), [len(total) for total in found])),
+             pa.array([n for total in found for n in total.values()], pa.int64())], ["expression", "kind", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((5, size), np.int32)
+        counts: list[Counter] = [Counter() for _ in range(4)]
         for batch in batches:
             for text, label, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                cells = prefix_cells(words_of(text))
-                child, parent = cells[:, 1:].ravel(), cells[:, :-1].ravel()
-                seen = child >= 0
-                np.add.at(table[2 * label + part], child[seen], 1)
-                table[4][child[seen]] = parent[seen]
-        if table[:4].any():
-            pack = zstandard.ZstdCompressor(level=1).compress
-            parts = table.reshape(5, BLOCKS, -1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(BLOCKS), pa.int32()), pa.array([pack(parts[:, b].tobytes()) for b in range(BLOCKS)], pa.binary())],
-                ["block", "counts"])
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros((5, size // BLOCKS), np.int64)
-        for data in group["counts"]:
-            table = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.int32).reshape(5, -1)
-            total[:4] += table[:4]
-            np.maximum(total[4], table[4], out=total[4])
-        return pd.DataFrame({"block": group["block"][:1], "counts": [zstandard.ZstdCompressor().compress(total.tobytes())]})
-
-    schema = "block int, counts binary"
-    found = texts.select("text", "label", "part").mapInArrow(count, schema).groupBy("block").applyInPandas(add, schema)
-    table = np.zeros((5, BLOCKS, size // BLOCKS), np.int64)
-    for row in found.collect():  # a fixed number of fixed-size blocks
-        table[:, row["block"]] = np.frombuffer(zstandard.ZstdDecompressor().decompress(bytes(row["counts"])), np.int64).reshape(5, -1)
-    return table.reshape(5, -1)
-
-
-def log_ratios(ordinary: np.ndarray, toxic: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """Log of toxic over ordinary probability: (2, cells) for a prefix's last
-    letter, and for an unseen letter after the prefix."""
-    both = ordinary + toxic
-    seen = both > 0
-    under = lambda values: np.bincount(parent[seen], values[seen], len(both))
-    n, kinds = under(both), under(both > 0)
-    shared = (np.maximum(both - DISCOUNT, 0) + DISCOUNT * kinds[parent] / 256) / np.maximum(n[parent], 1)
-    last, unseen = np.zeros(len(both)), np.zeros(len(both))
-    for sign, counts in ((-1, ordinary), (1, toxic)):
-        n, kinds = under(counts), under(counts > 0)
-        backoff = np.where(n > 0, DISCOUNT * kinds / np.maximum(n, 1), 1.0)
-        own = np.maximum(counts - DISCOUNT, 0) / np.maximum(n[parent], 1) + backoff[parent] * shared
-        last += sign * np.log(np.where(seen, own, 1.0))
-        unseen += sign * np.log(backoff)
-    return np.stack([np.where(seen, last, np.nan), unseen]).astype(np.float32)
-
-
-def evidence(text: str | None, ratios: np.ndarray) -> float:
-    """Excess log-likelihood of a text's words under the toxic model, over the root of their number."""
-    words = words_of(text)
-    if not words:
-        return 0.0
-    cells = prefix_cells(words)
-    child, parent = cells[:, 1:], cells[:, :-1]
-    ratio = ratios[0][child]
-    ratio = np.where(np.isnan(ratio), ratios[1][parent], ratio)
-    total = np.where(child >= 0, ratio, 0).sum(axis=1)
-    return float(np.maximum(total - MARGIN, 0).sum() / np.sqrt(len(words)))
+                counts[2 * label + part].update(words_of(text))
+                if sum(map(len, counts)) > HELD_WORDS:
+                    yield rows(counts)
+                    counts = [Counter() for _ in range(4)]
+        yield rows(counts)
+
+    counted = texts.select("text", "label", "part").mapInArrow(count, "expression string, kind int, n long")
+    return counted.groupBy("expression").agg(
+        *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n_{k >> 1}{k & 1}") for k in range(4)])
+
+
+def excess(ordinary: Column, toxic: Column, totals: dict[str, int], name: str) -> Column:
+    """What the log of toxic over ordinary probability has above MARGIN; 0 if a class has no text."""
+    kinds = {c: totals[f"{name}_{c}_kinds"] or 0 for c in ("ordinary", "toxic")}
+    if not all(kinds.values()):
+        return F.lit(0.0)
+    shared = ((ordinary > 0).cast("int") + (toxic > 0).cast("int")) / float(sum(kinds.values()))
+    under = [(F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds[c] * shared) / float(totals[f"{name}_{c}"])
+             for c, n in (("ordinary", ordinary), ("toxic", toxic))]
+    known = (ordinary > 0) | (toxic > 0)
+    return F.when(known, F.greatest(F.log(under[1] / under[0]) - MARGIN, F.lit(0.0))).otherwise(0.0)
+
+
+def telling_expressions(counts: DataFrame) -> DataFrame:
+    """Expressions that tell toxic text, with their excess by the counts of part 1 (`for_0`), of part 0 (`for_1`) and of both (`for_all`)."""
+    n = F.col
+    models = {"for_0": (n("n_01"), n("n_11")), "for_1": (n("n_00"), n("n_10")),
+              "for_all": (n("n_00") + n("n_01"), n("n_10") + n("n_11"))}
+    sums = [part for name, classes in models.items() for c, column in zip(("ordinary", "toxic"), classes, strict=True)
+            for part in (F.sum(column).alias(f"{name}_{c}"), F.count_if(column > 0).alias(f"{name}_{c}_kinds"))]
+    totals = counts.agg(*sums).first().asDict()
+    found = counts.select("expression", *[excess(*classes, totals, name).alias(name) for name, classes in models.items()])
+    return found.where("for_0 > 0 or for_1 > 0 or for_all > 0")
+
+
+class Evidence(dict):
+    """Evidence of each word, found when it is first asked for: the excess of its expressions over the root of their number."""
+
+    def __init__(self, telling: dict[str, float]):
+        super().__init__()
+        self.telling = telling
+
+    def __missing__(self, word: str) -> float:
+        if len(self) > HELD_WORDS:
+            self.clear()
+        parts = expressions_of(word)
+        self[word] = found = sum(self.telling.get(e, 0.0) for e in parts) / len(parts) ** 0.5
+        return found
+
+
+def evidence(text: Column, telling: DataFrame, name: str) -> Column:
+    """Excess log-likelihood of a text's words under the toxic model, over the root of their number.
+
+    The telling expressions are shipped in blocks of a bounded size, whose evidence adds up.
+    """
+    spark = telling.sparkSession
+    rows = telling.where(F.col(name) > 0).select("expression", name).toLocalIterator()
+    total = F.lit(0.0)
+    while block := dict(islice(rows, BLOCK_EXPRESSIONS)):
+        total += in_block(spark, block)(text)
+    return total
+
+
+def in_block(spark: SparkSession, block: dict[str, float]):
+    shipped = spark.sparkContext.broadcast(block)
+
+    @F.pandas_udf("double")
+    def found(texts: pd.Series) -> pd.Series:
+        of_word, sums = Evidence(shipped.value), []
+        for text in texts:
+            words = words_of(text)
+            sums.append(sum(map(of_word.__getitem__, words)) / max(len(words), 1) ** 0.5)
+        return pd.Series(sums, dtype=float)
+
+    return found
 
 
 def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -135,37 +158,24 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     texts without evidence, repeated rows score alike, and other columns are ignored. Without
     labelled rows every score is 0.5.
     """
-    spark = docs.sparkSession
     known = labels.select(F.col(key).alias("key"), F.col("label").cast("int")).where("label in (0, 1)").dropDuplicates(["key"])
     known = known.withColumn("part", (fold("key", 1 << 20) % 2).cast("int"))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     # Labels grow with the corpus, so they are never broadcast.
-    table = count_prefixes(texts.join(known.hint("merge"), "key"))
-    # The curve is fitted on texts that the counts under it haven't seen.
-    halves = [log_ratios(table[1 - half], table[3 - half], table[4]) for half in (0, 1)]
+    counts = write_shared(count_expressions(texts.join(known.hint("merge"), "key")), "expressions")
+    telling = write_shared(telling_expressions(counts), "telling")
     # At most CURVE_ROWS short rows are broadcast, so the texts aren't shuffled again.
     sample = texts.join(F.broadcast(labelled_sample(known, "key", CURVE_ROWS)), "key")
-    shipped = spark.sparkContext.broadcast(halves)
-
-    @F.pandas_udf("double")
-    def apart(texts: pd.Series, parts: pd.Series) -> pd.Series:
-        return pd.Series([evidence(t, shipped.value[p]) for t, p in zip(texts, parts, strict=True)])
-
-    points = sample.select("label", apart("text", "part").alias("evidence")).toPandas()
+    # The curve is fitted on texts that the counts under it haven't seen.
+    apart = F.when(F.col("part") == 0, evidence(F.col("text"), telling, "for_0")).otherwise(evidence(F.col("text"), telling, "for_1"))
+    points = sample.select("label", apart.alias("evidence")).toPandas()
     curve = fit_logistic(points[["evidence"]].to_numpy(), points["label"].to_numpy())
-    shipped.destroy()
-    return scored(docs, log_ratios(table[0] + table[1], table[2] + table[3], table[4]), curve, key, text)
-
-
-def scored(docs: DataFrame, ratios: np.ndarray, curve: Logistic, key: str, text: str) -> DataFrame:
-    model = docs.sparkSession.sparkContext.broadcast(ratios)
 
     @F.pandas_udf("double")
-    def probability(texts: pd.Series) -> pd.Series:
-        found = np.array([evidence(t, model.value) for t in texts], float).reshape(-1, 1)
-        return pd.Series(curve(found) if len(found) else [], dtype=float)
+    def probability(found: pd.Series) -> pd.Series:
+        return pd.Series(curve(found.to_numpy().reshape(-1, 1)) if len(found) else [], dtype=float)
 
-    return docs.select(key, probability(text).alias("score"))
+    return docs.select(key, probability(evidence(F.col(text), telling, "for_all")).alias("score"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

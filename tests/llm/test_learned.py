@@ -1,6 +1,7 @@
 """Learned scorers, by their accuracy on documents that they haven't learned from."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -94,3 +95,29 @@ def test_shares_dont_give_labels_away(spark):
     found = url_filter.score(urls.where("id % 8 > 3"), url_filter.fit(urls.where("id % 8 < 4"))).toPandas()
     called = found["bad_probability"] >= 0.5
     assert (called == (found["bad"] == 1)).mean() > 0.85 and called[found["bad"] == 1].mean() > 0.8
+
+
+def test_toxic_ends_of_long_words_and_sentences_count(spark):
+    # Made-up insults, one of them in a script without blanks.
+    rows = [(i, prose(i, 40) + (" grobn" if i % 3 == 0 else "") + (" 今天天气很好笨蛋" if i % 3 == 0 else " 今天天气很好朋友"), int(i % 3 == 0)) for i in range(300)]
+    odd = {1000: "kabanlodormifel", 1001: "kabanlodormifelgrobn", 1002: "他们说今天天气很好朋友", 1003: "他们说今天天气很好笨蛋"}
+    texts = spark.createDataFrame([*((i, t) for i, t, _ in rows), *odd.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, label int")
+    found = {r.doc_id: r.score for r in toxicity.score(texts, labels).where("doc_id >= 1000").collect()}
+    assert found[1001] > found[1000] and found[1003] > found[1002]
+
+
+def test_expressions_are_counted_whole(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "HELD_WORDS", 20)
+    rows = [(prose(i, 30) + " Äb 天气好" * (i % 3), i % 2, i // 2 % 2) for i in range(40)] + [(None, 0, 0), ("", 1, 1)]
+    wanted = Counter((e, f"n_{label}{part}") for text, label, part in rows for w in toxicity.words_of(text) for e in toxicity.expressions_of(w))
+    found = toxicity.count_expressions(spark.createDataFrame(rows, "text string, label int, part int")).collect()
+    assert {(r.expression, k): r[k] for r in found for k in ("n_00", "n_01", "n_10", "n_11") if r[k]} == wanted
+    assert len(found) == len({e for e, _ in wanted}) and wanted["天气", "n_11"] and wanted["äb", "n_00"]
+
+
+def test_toxic_evidence_adds_up_over_blocks(spark, labelled, monkeypatch):
+    known = labelled.where("doc_id % 3 <> 0").withColumnRenamed("toxic", "label")
+    whole = {r.doc_id: r.score for r in toxicity.score(labelled, known).collect()}
+    monkeypatch.setattr(toxicity, "BLOCK_EXPRESSIONS", 7)
+    assert {r.doc_id: r.score for r in toxicity.score(labelled, known).collect()} == pytest.approx(whole)
