@@ -8,8 +8,9 @@ an item is found in it by binary search, with all its locations.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -40,6 +41,7 @@ class Suffixes:
     def __init__(self, items: list[tuple[str, list[bytes]]], span: int):
         self.numbers: dict[bytes, int] = {}
         self.ids = [item for item, _ in items]
+        self.texts = [spaced(words) for _, words in items]
         found: dict[int, dict[tuple[int, ...], set[int]]] = defaultdict(lambda: defaultdict(set))
         for owner, (_, words) in enumerate(items):
             row = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
@@ -49,6 +51,11 @@ class Suffixes:
         self.by_length = {n: (keys(np.array(list(rows), np.int32)), [sorted(s) for s in rows.values()]) for n, rows in found.items()}
 
 
+def spaced(words: list[bytes]) -> bytes:
+    """Words with a blank on either side, so that only whole words are found in them."""
+    return b" %b " % b" ".join(words)
+
+
 def keys(rows: np.ndarray) -> np.ndarray:
     """Rows of numbers as byte strings that sort in the same order."""
     return np.ascontiguousarray(rows.astype(">i4")).view(f"S{4 * rows.shape[1]}").ravel()
@@ -64,7 +71,7 @@ def search(texts: list[list[bytes]], suffixes: Suffixes) -> list[list[tuple[int,
         shard[begin:begin + len(words)] = list(map(number, words, repeat(0)))
     gaps = np.flatnonzero(np.r_[shard, 0] == 0)
     known = gaps[np.searchsorted(gaps, np.arange(len(shard)))] - np.arange(len(shard))
-    hits: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+    hits: dict[tuple[int, int, int], list[int]] = defaultdict(list)
     for n, (wanted, owners) in suffixes.by_length.items():
         at = np.flatnonzero(known >= n)
         if not len(at):
@@ -77,13 +84,32 @@ def search(texts: list[list[bytes]], suffixes: Suffixes) -> list[list[tuple[int,
             places = at[low[k]:high[k]]
             for text, place in zip(np.searchsorted(begins, places, "right") - 1, places, strict=True):
                 for owner in owners[k]:
-                    hits[int(text), owner].append((int(place - begins[text]), int(place - begins[text]) + n))
+                    hits[int(text), owner, n].append(int(place - begins[text]))
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    for (text, owner), spans in hits.items():
-        found[text] += [(owner, *span) for span in merged(spans)]
+    for (text, owner, n), starts in hits.items():
+        words, item = texts[text], suffixes.texts[owner]
+        found[text] += [(owner, *span) for span in longest(sorted(starts), n, lambda a, b: spaced(words[a:b]) in item)]
     return found
 
 
+def longest(starts: list[int], n: int, matches: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+    """The spans that match as a whole and lie in no longer one that does, in order.
+
+    `starts` are the sorted places where `n` words match. Neighbouring ones may match different places
+    of an item, so a span is tested as a whole; what lies within a matching span matches too.
+    """
+    edges = [i for i in range(1, len(starts)) if starts[i] > starts[i - 1] + 1]
+    for first, last in zip([0, *edges], [*edges, len(starts)], strict=True):
+        start, limit = starts[first], starts[last - 1] + n
+        while True:
+            if matches(start, limit):
+                yield start, limit
+                break
+            stop = start + n + bisect_left(range(start + n + 1, limit), True, key=lambda end: not matches(start, end))
+            yield start, stop
+            start += 1 + bisect_left(range(start + 1, stop + 1 - n), True, key=lambda begin: matches(begin, stop + 1))
+
+
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The union of spans as disjoint ones, in order; those that touch stay apart."""
     out: list[tuple[int, int]] = []
@@ -116,7 +142,8 @@ def overlaps(docs: DataFrame, items: DataFrame, span: int = 13, key: str = "doc_
 
     Returns key, n_words, n_hit (words inside any match), item_ids (strings,
     sorted) and matches: item, first word and the word after the last. A match
-    has `span` words or more, or is a whole item of fewer.
+    has `span` words or more, or is a whole item of fewer, occurs in its item word
+    for word and can't be extended; matches may overlap.
 
     Null and empty texts have no words, repeated rows are searched each, null
     items' ids become '', and other columns are ignored. Many items are searched for in blocks,

@@ -221,3 +221,18 @@ def test_archived_pages(spark, tmp_path):
     same, empty = (5, digest["<p>é"]), (0, digest[""])
     assert found == {1: (*same, "revisit", 2), 2: (*same, "response", None), None: (*same, "response", None),
                      3: (*empty, "revisit", 4), 4: (*empty, "response", None)}
+
+
+def test_benchmark_matches_are_verbatim(spark):
+    items = {"x": "a b c d x b c d e", "y": "h h h h h h", "z": "q r q"}
+    texts = ["a b c d e", "h h h h h h h h", "a b c d x b c d e a b c d", "q r q r q", "b c d e b c d x b"]
+    tables = [spark.createDataFrame(list(rows), "id string, text string") for rows in (((str(i), t) for i, t in enumerate(texts)), items.items())]
+    found = decontamination.overlaps(*tables, span=4, key="id", item_key="id").collect()
+    for row in found:
+        words, wanted = texts[int(row.id)].split(), set()
+        for item, text in items.items():
+            n = min(4, len(text.split()))
+            same = {(a, b) for a in range(len(words)) for b in range(a + n, len(words) + 1) if f" {' '.join(words[a:b])} " in f" {text} "}
+            wanted |= {(item, a, b) for a, b in same if not {(a - 1, b), (a, b + 1)} & same}
+        assert sorted((m.item_id, m.start, m.stop) for m in row.matches) == sorted(wanted)
+    assert len(found) == len(texts)
