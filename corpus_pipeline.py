@@ -19,8 +19,10 @@ def identified(docs: DataFrame) -> DataFrame:
 
     The document's columns can't clash with an operator's there. A null id is equal to another within `row`.
     """
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    return docs.select(F.struct("doc_id", text_hash.alias("text_hash")).alias("row"), "text", F.struct(*docs.columns).alias("doc"))
+    # Joins and grouping share a shuffle only if both sides have the same type, nullable fields included.
+    kind = f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},text_hash:bigint>"
+    row = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).cast(kind)
+    return docs.select(row.alias("row"), "text", F.struct(*docs.columns).alias("doc"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
