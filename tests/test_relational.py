@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import assign_ids, cumulative_sums
+from tessera.operators.relational import assign_ids, cumulative_sums, lookup_previous
 from tessera.operators.spatial import dbscan
 from tessera.operators.splits import split_exact
 from tessera.plans import pricing, rentals, spam
@@ -58,3 +58,19 @@ def test_grace_and_cancellation(spark, sf001, folder):
     data = os.path.join(os.path.dirname(sf001), folder)
     assert_matches(rentals.delay_grace_curve(spark, data), data, rentals.DELAY_GRACE_CURVE_SQL, ["grace", "threshold"], rel=1e-6)
     assert_matches(rentals.cancellation_after_late_return(spark, data), data, rentals.CANCELLATION_AFTER_LATE_RETURN_SQL, ["scope"])
+
+
+def test_rows_without_a_link_spread_over_all_partitions(spark):
+    rows = spark.range(4000).select(F.col("id"), F.when(F.col("id") < 0, F.col("id")).alias("prev"), F.lit(1.0).alias("v"))
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled",
+                                           "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        for k, v in zip(kept, ("128", "false", "-1")):
+            spark.conf.set(k, v)
+        found = lookup_previous(rows, "id", "prev", {"prev_v": "v"})
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id().alias("p")).agg(
+            F.count(F.lit(1)).alias("count"), F.max("prev_v")).collect()]
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 4000 and len(sizes) > 100 and max(sizes) < 100
